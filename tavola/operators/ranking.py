@@ -31,7 +31,7 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: str, n: int = 1,
     if n == 1 and method in ("rank", "dense_rank"):
         extreme = F.max(order) if descending else F.min(order)
         best = df.groupBy(*keys).agg(extreme.alias(order))
-        return df.join(best, keys + [order], "left_semi")
+        return df.join(best, keys + [order], "left_semi").select(*df.columns)
     ordering = F.col(order).desc() if descending else F.col(order).asc()
     window = Window.partitionBy(*keys).orderBy(ordering)
     place = "__place"
