@@ -52,7 +52,7 @@ def id_values(c: Column | str) -> Column:
 def delivered(pickup_time: Column | str) -> Column:
     """An order counts as delivered when its pickup text is neither SQL NULL nor 'null'."""
     c = _col(pickup_time)
-    return F.coalesce(c != NULL_TEXT, F.lit(False))
+    return c.isNotNull() & (c != NULL_TEXT)
 
 
 def read_wall_clock(c: Column | str) -> Column:
