@@ -29,7 +29,7 @@ def delivered_lines(customer_orders: DataFrame, runner_orders: DataFrame) -> Dat
 def unchanged_as_recorded():
     """No change as the original report decides it: exclusions exactly '' or 'null' (a SQL
     NULL exclusion falls through to "changed") and extras NULL, '' or 'null'."""
-    return F.col("exclusions").isin("", "null") & is_blank_list("extras")
+    return F.coalesce(F.col("exclusions").isin("", "null"), F.lit(False)) & is_blank_list("extras")
 
 
 def unchanged_any_spelling():
