@@ -62,7 +62,7 @@ def clean_customer_orders(spark: SparkSession, root: str) -> DataFrame:
 CLEAN_CUSTOMER_ORDERS_SQL = """
 WITH n AS (
   SELECT *, row_number() OVER (ORDER BY order_id, pizza_id, exclusions NULLS FIRST,
-                               extras NULLS FIRST) AS line_no
+                               extras NULLS FIRST, customer_id, order_time) AS line_no
   FROM customer_orders)
 SELECT line_no, order_id, customer_id, pizza_id, order_time, exclusions, extras,
   CASE WHEN exclusions IS NULL OR exclusions IN ('', 'null') THEN []::BIGINT[]

@@ -20,7 +20,9 @@ from tavola.plans.orders import delivered_lines
 from tavola.sources import query
 from pyspark.sql import types as T
 
-LINE_ORDER = ("order_id", "pizza_id", "exclusions", "extras")
+# Lines are numbered by these columns (NULLs first); the last two only break ties between
+# lines that agree on the first four, so the numbering is deterministic on any input.
+LINE_ORDER = ("order_id", "pizza_id", "exclusions", "extras", "customer_id", "order_time")
 # Label wording of the original report (with its misspelling) and of the corrected one.
 EXCLUDE_RECORDED = " - Exlude "
 EXCLUDE_FIXED = " - Exclude "
@@ -224,7 +226,7 @@ def order_ingredient_lists(customer_orders: DataFrame, pizza_recipes: DataFrame,
 ORDER_INGREDIENT_LISTS_SQL = """
 WITH lines AS (
   SELECT *, row_number() OVER (ORDER BY order_id, pizza_id, exclusions NULLS FIRST,
-                               extras NULLS FIRST) AS rn
+                               extras NULLS FIRST, customer_id, order_time) AS rn
   FROM customer_orders),
 recipe AS (
   SELECT r.pizza_id, t.token, p.topping_name
@@ -292,7 +294,7 @@ def order_ingredient_lists_fixed(customer_orders: DataFrame, pizza_recipes: Data
 ORDER_INGREDIENT_LISTS_FIXED_SQL = """
 WITH lines AS (
   SELECT *, row_number() OVER (ORDER BY order_id, pizza_id, exclusions NULLS FIRST,
-                               extras NULLS FIRST) AS rn
+                               extras NULLS FIRST, customer_id, order_time) AS rn
   FROM customer_orders),
 recipe AS (
   SELECT DISTINCT r.pizza_id, t.token
