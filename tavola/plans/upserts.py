@@ -15,7 +15,7 @@ from tavola.plans.cleaning import clean_courier_rows
 from tavola.plans.insights import monthly_revenue
 from tavola.session import work_dir
 from tavola.sources import read_table
-from tavola.sources.batches import batch_rows, batched_table
+from tavola.sources.batches import read_batch, table_batches
 from tavola.sources.outputs import SnapshotTable
 
 DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_at", "distance_km", "duration_min",
@@ -42,12 +42,11 @@ def run_upsert_deliveries(spark: SparkSession, source: str, target: str,
                           batches_per_file: int = 4) -> DataFrame:
     """Merge courier rows batch by batch into the delivery table at ``target``."""
     table = SnapshotTable(spark, target)
-    sliced, keys = batched_table(spark, source, "runner_orders", batches_per_file)
     done = table.last_committed()
-    for number, key in enumerate(keys):
+    for number, batch in enumerate(table_batches(spark, source, "runner_orders", batches_per_file)):
         if done is not None and number <= done:
             continue
-        records = clean_courier_rows(batch_rows(sliced, key))
+        records = clean_courier_rows(read_batch(spark, batch))
         latest = latest_per_key(records, "order_id", DELIVERY_COLUMNS)
         table.commit(number, merge_deliveries(table.read(), latest))
     return table.read().select(*DELIVERY_COLUMNS)
@@ -87,12 +86,11 @@ def run_upsert_monthly_revenue(spark: SparkSession, source: str, target: str,
     rows update the month of their own order date."""
     table = SnapshotTable(spark, target)
     menu = read_table(spark, source, "menu")
-    sliced, keys = batched_table(spark, source, "purchases", batches_per_file)
     done = table.last_committed()
-    for number, key in enumerate(keys):
+    for number, batch in enumerate(table_batches(spark, source, "purchases", batches_per_file)):
         if done is not None and number <= done:
             continue
-        rows = batch_rows(sliced, key).select("customer_id", "order_date", "product_id")
+        rows = read_batch(spark, batch).select("customer_id", "order_date", "product_id")
         table.commit(number, merge_revenue(table.read(), monthly_revenue(rows, menu)))
     return table.read().select(*REVENUE_COLUMNS)
 

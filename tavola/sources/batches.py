@@ -2,32 +2,43 @@
 
 Files are taken in path order and each file is cut into ``batches_per_file`` consecutive
 slices of its rows (by the row index Parquet keeps per file), so late rows stay in the
-batch where they physically arrive. Only the list of batch keys, one small row per batch,
-comes back to the driver.
+batch where they physically arrive. Only the batch list, one small row per batch, comes
+back to the driver, and each batch reads only its own file.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.sources.tables import SCHEMAS, table_path
 
 
-def batched_table(spark: SparkSession, root: str, name: str,
-                  batches_per_file: int = 4) -> tuple[DataFrame, list[tuple[str, int]]]:
-    """The table tagged with ``__file``, ``__row`` and ``__slice``, and its batch keys in
-    arrival order."""
+@dataclass(frozen=True)
+class Batch:
+    name: str
+    file: str
+    first_row: int
+    end_row: int
+
+
+def table_batches(spark: SparkSession, root: str, name: str,
+                  batches_per_file: int = 4) -> list[Batch]:
+    """The batches of a table in arrival order."""
     raw = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-    tagged = raw.select("*", F.col("_metadata.file_path").alias("__file"),
-                        F.col("_metadata.row_index").alias("__row"))
-    sizes = tagged.groupBy("__file").agg(F.count(F.lit(1)).alias("__rows"))
-    sliced = tagged.join(F.broadcast(sizes), "__file").withColumn(
-        "__slice", (F.col("__row") * batches_per_file / F.col("__rows")).cast("int")).drop("__rows")
-    keys = [(r["__file"], r["__slice"]) for r in
-            sliced.select("__file", "__slice").distinct().orderBy("__file", "__slice").collect()]
-    return sliced, keys
-
-
-def batch_rows(sliced: DataFrame, key: tuple[str, int]) -> DataFrame:
-    return sliced.filter((F.col("__file") == key[0]) & (F.col("__slice") == key[1]))
+    sizes = (raw.select(F.col("_metadata.file_path").alias("file"))
+             .groupBy("file").agg(F.count(F.lit(1)).alias("rows")).orderBy("file").collect())
+    batches = []
+    for size in sizes:
+        bounds = sorted({size.rows * i // batches_per_file for i in range(batches_per_file + 1)})
+        batches += [Batch(name, size.file, lo, hi) for lo, hi in zip(bounds, bounds[1:])]
+    return batches
+
+
+def read_batch(spark: SparkSession, batch: Batch) -> DataFrame:
+    """The rows of one batch, tagged with ``__file`` and ``__row`` (arrival order)."""
+    rows = spark.read.schema(SCHEMAS[batch.name]).parquet(batch.file).select(
+        "*", F.lit(batch.file).alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    return rows.filter((F.col("__row") >= batch.first_row) & (F.col("__row") < batch.end_row))
