@@ -378,3 +378,27 @@ def approx_delivery_minutes_quantiles(runner_orders: DataFrame) -> DataFrame:
     out = rows.groupBy("runner_id").agg(F.count(F.lit(1)).alias("n"), sketch.alias("q"))
     return out.select("runner_id", "n", F.col("q")[0].alias("p50_min"),
                       F.col("q")[1].alias("p90_min"))
+
+
+@query("customer_orders", "runner_orders")
+def runner_hourly_cancellations(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Courier orders and cancellations ('null' pickup) per hour of day of the order, with
+    the cancelled share rounded to three decimals, for staffing night shifts. Orders are
+    placed at the hour of their earliest line; courier rows without lines are ignored."""
+    placed = customer_orders.groupBy("order_id").agg(
+        F.hour(F.min("order_time")).cast("long").alias("time_hour"))
+    rows = placed.join(runner_orders.select("order_id", "pickup_time"), "order_id")
+    rates = condition_rates(rows, ["time_hour"], {"cancelled": F.col("pickup_time") == "null"},
+                            total="orders", shares={"cancelled_share": "cancelled"}, digits=3)
+    return rates.select("time_hour", "orders", "cancelled", "cancelled_share")
+
+
+RUNNER_HOURLY_CANCELLATIONS_SQL = f"""
+WITH o AS (SELECT order_id, hour(MIN(order_time))::BIGINT AS time_hour
+           FROM customer_orders GROUP BY order_id),
+s AS (SELECT o.time_hour, COUNT(*) AS orders,
+             SUM(CASE WHEN r.pickup_time = 'null' THEN 1 ELSE 0 END)::BIGINT AS cancelled
+      FROM o JOIN runner_orders r ON o.order_id = r.order_id GROUP BY 1)
+SELECT time_hour, orders, cancelled, {_round_sql('cancelled', 'orders', 3)} AS cancelled_share
+FROM s
+"""

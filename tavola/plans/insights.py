@@ -14,8 +14,11 @@ from pyspark.sql import types as T
 
 from tavola.functions import monday_week, month_start
 from tavola.operators import most_frequent
+from tavola.operators.points import points_expression
 from tavola.operators.pairs import co_occurrence
-from tavola.plans.loyalty import MONEY_TOTAL, PROMO_DAYS, counted_purchases
+from tavola.plans.loyalty import (
+    BONUS_PRODUCT, MONEY_TOTAL, POINTS_PER_UNIT, PROMO_DAYS, counted_purchases,
+)
 from tavola.sources import query
 
 
@@ -293,3 +296,62 @@ WITH c AS (SELECT product_id, COUNT(*) AS n FROM purchases WHERE product_id IS N
 SELECT product_id, n::DOUBLE AS approx_purchases FROM c
 WHERE n >= 0.01 * (SELECT COUNT(*) FROM purchases WHERE product_id IS NOT NULL)
 """
+
+
+@query("purchases")
+def customer_visit_gaps(purchases: DataFrame) -> DataFrame:
+    """Days between consecutive visit dates per customer: visit count, mean and longest gap
+    (NULL for a single visit). The lag runs over distinct visit dates, a few hundred at most
+    per customer whatever their volume."""
+    visits = purchases.select("customer_id", "order_date").distinct()
+    previous = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    gaps = visits.withColumn("gap", F.datediff("order_date", previous))
+    return gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.avg("gap").alias("avg_gap_days"),
+        F.max("gap").cast("long").alias("max_gap_days"))
+
+
+CUSTOMER_VISIT_GAPS_SQL = """
+WITH v AS (SELECT DISTINCT customer_id, order_date FROM purchases),
+g AS (SELECT customer_id,
+             order_date - LAG(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+      FROM v)
+SELECT customer_id, COUNT(*) AS visits, AVG(gap)::DOUBLE AS avg_gap_days,
+       MAX(gap)::BIGINT AS max_gap_days
+FROM g GROUP BY customer_id
+"""
+
+
+@query("purchases", "menu", "members")
+def member_monthly_points(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Points each member earned per calendar month (ten per currency unit, doubled for sushi
+    or in the first week of membership, never more than double) and the running balance
+    through that month, for statements. Months without purchases are absent."""
+    rows = counted_purchases(purchases, menu).join(
+        members.select("customer_id", "join_date"), "customer_id")
+    bonus = (F.col("product_name") == BONUS_PRODUCT) | F.col("order_date").between(
+        F.col("join_date"), F.date_add("join_date", PROMO_DAYS - 1))
+    points = points_expression(F.col("price"), POINTS_PER_UNIT, [(bonus, 2)])
+    monthly = rows.groupBy("customer_id", month_start(F.col("order_date")).alias("month")).agg(
+        F.sum(points).cast("decimal(38,2)").alias("points"))
+    # One row per member and month, so the running window is short for every member.
+    running = F.sum("points").over(Window.partitionBy("customer_id").orderBy("month")
+                                   .rowsBetween(Window.unboundedPreceding, 0))
+    return monthly.withColumn("balance", running.cast("decimal(38,2)"))
+
+
+MEMBER_MONTHLY_POINTS_SQL = """
+WITH m AS (
+  SELECT p.customer_id, date_trunc('month', p.order_date)::DATE AS month,
+         SUM(m.price * 10 * CASE WHEN m.product_name = 'sushi'
+                                   OR p.order_date BETWEEN b.join_date AND b.join_date + 6
+                                 THEN 2 ELSE 1 END) AS points
+  FROM purchases p JOIN menu m ON p.product_id = m.product_id
+  JOIN members b ON p.customer_id = b.customer_id
+  GROUP BY 1, 2)
+SELECT customer_id, month, points,
+       SUM(points) OVER (PARTITION BY customer_id ORDER BY month
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+FROM m
+"""
