@@ -2,7 +2,9 @@
 
 Raw text columns are always kept beside their parsed values, so reports that depend on
 the exact raw spelling (the original reports do) can still be answered from cleaned data.
-Rows that fail validation are written aside with a reason instead of being dropped.
+Rows that fail validation are written aside with a reason instead of being dropped. Each run
+writes into a fresh run folder committed at the end (``tavola.sources.outputs``), so a rerun
+after a stop replaces the outputs without losing or doubling rows.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from tavola.operators import number_rows
 from tavola.plans.ingredients import LINE_ORDER
 from tavola.session import work_dir
 from tavola.sources import read_table
-from tavola.sources.outputs import write_table
+from tavola.sources.outputs import ReportRun
 
 CLEAN_LINE_COLUMNS = ["line_no", "order_id", "customer_id", "pizza_id", "order_time",
                       "exclusions", "extras", "exclusion_ids", "extra_ids"]
@@ -44,13 +46,15 @@ def line_problems(lines: DataFrame, pizza_names: DataFrame, pizza_toppings: Data
 
 
 def run_clean_customer_orders(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Write cleaned lines to ``target/lines`` and the problem report to
-    ``target/problems``; return the cleaned lines as written."""
-    lines = clean_lines(read_table(spark, source, "customer_orders"))
-    written = spark.read.parquet(write_table(lines, f"{target}/lines"))
+    """Write cleaned lines (table ``lines``) and the problem report (``problems``) as one
+    committed run under ``target``; return the cleaned lines as written."""
+    run = ReportRun(spark, target)
+    run.write(clean_lines(read_table(spark, source, "customer_orders")), "lines")
+    written = run.read("lines")
     problems = line_problems(written, read_table(spark, source, "pizza_names"),
                              read_table(spark, source, "pizza_toppings"))
-    write_table(problems, f"{target}/problems")
+    run.write(problems, "problems")
+    run.commit()
     return written
 
 
@@ -103,11 +107,13 @@ def parse_failures(clean: DataFrame) -> DataFrame:
 
 
 def run_clean_runner_orders(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Write cleaned courier rows to ``target/rows`` and unparsable text to
-    ``target/problems``; return the cleaned rows as written."""
-    written = spark.read.parquet(write_table(
-        clean_courier_rows(read_table(spark, source, "runner_orders")), f"{target}/rows"))
-    write_table(parse_failures(written), f"{target}/problems")
+    """Write cleaned courier rows (table ``rows``) and unparsable text (``problems``) as one
+    committed run under ``target``; return the cleaned rows as written."""
+    run = ReportRun(spark, target)
+    run.write(clean_courier_rows(read_table(spark, source, "runner_orders")), "rows")
+    written = run.read("rows")
+    run.write(parse_failures(written), "problems")
+    run.commit()
     return written
 
 
@@ -144,13 +150,15 @@ def classify_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def run_ingest_purchases(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Load purchases into ``target/sales`` in one pass, partitioned by outcome: valid rows
-    under ``outcome=valid``, rows with a missing or unknown product under
+    """Load purchases in one pass into the run's table ``sales``, partitioned by outcome:
+    valid rows under ``outcome=valid``, rows with a missing or unknown product under
     ``outcome=quarantine`` with their reason. Returns the valid sales table."""
     classified = classify_purchases(read_table(spark, source, "purchases"),
                                     read_table(spark, source, "menu"))
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{target}/sales")
-    return spark.read.parquet(f"{target}/sales/outcome=valid").select(*SALES_COLUMNS)
+    run = ReportRun(spark, target)
+    path = run.write(classified, "sales", partition_by=["outcome"])
+    run.commit()
+    return spark.read.parquet(f"{path}/outcome=valid").select(*SALES_COLUMNS)
 
 
 def ingest_purchases(spark: SparkSession, root: str) -> DataFrame:

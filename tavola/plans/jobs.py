@@ -1,10 +1,11 @@
 """Whole-report jobs: read the input tables with their declared schemas, write every answer
 of a report as its own table, write a summary table, and return the summary.
 
-Each ``run_*`` entry point takes an input folder and an output folder. Outputs are replaced
-whole, so a rerun after a stop neither loses nor doubles rows. The summaries are built from
-the answers just written, which are small per-key aggregates, so the raw facts are scanned
-once per answer and never again for the summary.
+Each ``run_*`` entry point takes an input folder and an output folder. A run writes all its
+tables into a fresh run folder and commits them together (``tavola.sources.outputs``), so a
+rerun replaces the outputs as a whole and a stopped run is never seen: no row is lost or
+doubled. The summaries are built from the answers just written, which are small per-key
+aggregates, so the raw facts are scanned once per answer and never again for the summary.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tavola.plans.cleaning import clean_courier_rows
 from tavola.plans.ingredients import ingredient_units
 from tavola.session import work_dir
 from tavola.sources import read_table
-from tavola.sources.outputs import write_table
+from tavola.sources.outputs import ReportRun
 
 LOYALTY_ANSWERS = [
     loyalty.customer_total_spend, loyalty.customer_visit_days, loyalty.customer_first_items,
@@ -48,15 +49,21 @@ MONEY = "decimal(22,2)"
 POINTS = "decimal(38,2)"
 
 
-def write_answers(spark: SparkSession, source: str, target: str, answers) -> dict[str, str]:
-    """Run each query over ``source`` and write it to ``target/<query name>``."""
-    return {q.__name__: write_table(q(spark, source), f"{target}/{q.__name__}") for q in answers}
+def write_answers(spark: SparkSession, source: str, run: ReportRun, answers) -> dict[str, str]:
+    """Run each query over ``source`` and write it as the run's table ``<query name>``."""
+    return {q.__name__: run.write(q(spark, source), q.__name__) for q in answers}
 
 
 def _read(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
     return spark.read.parquet(paths[name])
 
 
+def _finish(run: ReportRun, summary: DataFrame, name: str) -> DataFrame:
+    run.write(summary, name)
+    run.commit()
+    return run.read(name)
+
+
 def run_loyalty_report(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the eleven loyalty answers and a per-customer summary; return the summary.
 
@@ -64,7 +71,8 @@ def run_loyalty_report(spark: SparkSession, source: str, target: str) -> DataFra
     (0 when none), join date, spend before joining and first-week promotion points (0 for
     members without such purchases, NULL for non-members).
     """
-    paths = write_answers(spark, source, target, LOYALTY_ANSWERS)
+    run = ReportRun(spark, target)
+    paths = write_answers(spark, source, run, LOYALTY_ANSWERS)
     members = read_table(spark, source, "members").select("customer_id", "join_date")
     visits = _read(spark, paths, "customer_visit_days")
     customers = visits.select("customer_id").join(members, "customer_id", "full")
@@ -87,7 +95,7 @@ def run_loyalty_report(spark: SparkSession, source: str, target: str) -> DataFra
         "join_date",
         F.when(member, F.coalesce("before", F.lit(0))).cast(MONEY).alias("spend_before_join"),
         F.when(member, F.coalesce("promo", F.lit(0))).cast(POINTS).alias("promo_points"))
-    return spark.read.parquet(write_table(summary, f"{target}/customer_summary"))
+    return _finish(run, summary, "customer_summary")
 
 
 CUSTOMER_LOYALTY_JOB_SQL = """
@@ -122,7 +130,8 @@ def customer_loyalty_job(spark: SparkSession, root: str) -> DataFrame:
 
 def run_order_volume_report(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the ten order-volume answers and a per-customer summary; return the summary."""
-    write_answers(spark, source, target, ORDER_ANSWERS)
+    run = ReportRun(spark, target)
+    write_answers(spark, source, run, ORDER_ANSWERS)
     lines = read_table(spark, source, "customer_orders")
     runner_orders = read_table(spark, source, "runner_orders")
     done = runner_orders.select("order_id", delivered("pickup_time").alias("__delivered"))
@@ -146,7 +155,7 @@ def run_order_volume_report(spark: SparkSession, source: str, target: str) -> Da
         F.sum("changed").cast("long").alias("changed_pizzas"),
         F.sum("unchanged").cast("long").alias("unchanged_pizzas"),
         F.sum("both").cast("long").alias("both_changes"))
-    return spark.read.parquet(write_table(summary, f"{target}/customer_summary"))
+    return _finish(run, summary, "customer_summary")
 
 
 ORDER_VOLUME_JOB_SQL = """
@@ -176,8 +185,9 @@ def run_delivery_report(spark: SparkSession, source: str, target: str) -> DataFr
     """Write the cleaned courier rows (raw text beside parsed values), the delivery answers
     and a per-courier summary; return the summary."""
     runner_orders = read_table(spark, source, "runner_orders")
-    write_table(clean_courier_rows(runner_orders), f"{target}/clean_runner_orders")
-    paths = write_answers(spark, source, target, DELIVERY_ANSWERS)
+    run = ReportRun(spark, target)
+    run.write(clean_courier_rows(runner_orders), "clean_runner_orders")
+    paths = write_answers(spark, source, run, DELIVERY_ANSWERS)
     runners = read_table(spark, source, "runners")
     rates = _read(spark, paths, "runner_success_rate").select("runner_id", "total_orders",
                                                               "success")
@@ -194,7 +204,7 @@ def run_delivery_report(spark: SparkSession, source: str, target: str) -> DataFr
         F.coalesce("success", F.lit(0)).cast("long").alias("success"),
         round_ratio(F.col("success"), total, 2).alias("success_perc"),
         "avg_min")
-    return spark.read.parquet(write_table(summary, f"{target}/runner_summary"))
+    return _finish(run, summary, "runner_summary")
 
 
 DELIVERY_PERFORMANCE_JOB_SQL = """
@@ -237,7 +247,8 @@ def run_recipe_report(spark: SparkSession, source: str, target: str) -> DataFram
     Per topping: how many recipe tokens, extra tokens and exclusion tokens (all lines,
     repeats counting) refer to it, and the units used by delivered lines.
     """
-    write_answers(spark, source, target, RECIPE_ANSWERS)
+    run = ReportRun(spark, target)
+    write_answers(spark, source, run, RECIPE_ANSWERS)
     toppings = read_table(spark, source, "pizza_toppings")
     recipes = read_table(spark, source, "pizza_recipes")
     lines = read_table(spark, source, "customer_orders")
@@ -259,7 +270,7 @@ def run_recipe_report(spark: SparkSession, source: str, target: str) -> DataFram
                              *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                for c in ("in_recipes", "times_extra", "times_excluded",
                                          "units_used")])
-    return spark.read.parquet(write_table(summary, f"{target}/topping_summary"))
+    return _finish(run, summary, "topping_summary")
 
 
 RECIPE_INGREDIENT_JOB_SQL = """

@@ -1,24 +1,84 @@
-"""Writing answers as tables, and snapshot tables that take batches exactly once.
-
-Plain outputs are written with ``overwrite``: rerunning a job after a stop replaces each
-table whole, so no row is lost or doubled. A snapshot table keeps one complete version per
-applied batch under ``{path}/batch=<n>`` and records a commit marker under
-``{path}/_commits/batch=<n>`` only after that version is fully written. A restart resumes
-after the last committed batch, and a batch whose version was half written is simply
-written again. Old versions are kept; nothing is deleted.
+"""Outputs that are written once and replaced by newer committed versions, never deleted.
+
+A report run writes every table under ``{target}/runs/<run id>/<table>`` and, only after all
+of them are complete, appends a commit marker to ``{target}/_commits``. Readers take the
+latest committed run, so a rerun replaces a report's outputs as a whole and a run stopped
+half way is simply never seen: no row is lost or doubled.
+
+A snapshot table keeps one complete version per applied batch under
+``{path}/batch=<n>/attempt=<id>`` and appends a marker for the batch after the version is
+written. A restart resumes after the last committed batch; a half-written attempt is left
+where it is and a fresh attempt is written.
+
+Nothing here removes files: earlier runs and versions stay until an operator prunes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a Parquet table at ``path``, replacing what was there."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+def _new_id() -> str:
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def _markers(spark: SparkSession, folder: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+
+
+def _append_marker(spark: SparkSession, folder: str, **values) -> None:
+    columns = [F.lit(v).alias(k) for k, v in values.items()]
+    row = spark.range(1).select(*columns, F.current_timestamp().alias("committed_at"))
+    row.coalesce(1).write.mode("append").parquet(folder)
+
+
+class ReportRun:
+    """The tables of one run of a report, committed together."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark = spark
+        self.target = target.rstrip("/")
+        self.run_id = _new_id()
+        self.folder = f"{self.target}/runs/{self.run_id}"
+
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        path = f"{self.folder}/{name}"
+        writer.parquet(path)
+        return path
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def commit(self) -> None:
+        _append_marker(self.spark, f"{self.target}/_commits", run_id=self.run_id)
+
+
+def latest_run(spark: SparkSession, target: str) -> str | None:
+    """Folder of the latest committed run of a report, or None."""
+    markers = _markers(spark, f"{target.rstrip('/')}/_commits")
+    if markers is None:
+        return None
+    last = markers.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).first()
+    return None if last is None else f"{target.rstrip('/')}/runs/{last.run_id}"
+
+
+def read_output(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One table of the latest committed run of the report at ``target``."""
+    run = latest_run(spark, target)
+    if run is None:
+        raise FileNotFoundError(f"no committed run under {target}")
+    return spark.read.parquet(f"{run}/{name}")
 
 
 class SnapshotTable:
@@ -28,24 +88,27 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _version(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
+    def _commits(self) -> DataFrame | None:
+        return _markers(self.spark, f"{self.path}/_commits")
 
     def last_committed(self) -> int | None:
-        try:
-            commits = self.spark.read.parquet(f"{self.path}/_commits")
-        except AnalysisException:
-            return None
-        return commits.agg(F.max("batch")).first()[0]
+        commits = self._commits()
+        return None if commits is None else commits.agg(F.max("batch")).first()[0]
 
     def read(self, batch: int | None = None) -> DataFrame | None:
-        batch = self.last_committed() if batch is None else batch
+        commits = self._commits()
+        if commits is None:
+            return None
         if batch is None:
+            batch = commits.agg(F.max("batch")).first()[0]
+        chosen = (commits.filter(F.col("batch") == batch)
+                  .orderBy(F.col("committed_at").desc()).first())
+        if chosen is None:
             return None
-        return self.spark.read.parquet(self._version(batch))
+        return self.spark.read.parquet(f"{self.path}/batch={batch}/attempt={chosen.attempt}")
 
     def commit(self, batch: int, df: DataFrame) -> None:
-        """Write ``df`` as the version after ``batch`` and then mark the batch applied."""
-        df.write.mode("overwrite").parquet(self._version(batch))
-        marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
-        marker.write.mode("overwrite").parquet(f"{self.path}/_commits/batch={batch}")
+        """Write ``df`` as the version after ``batch``, then mark the batch applied."""
+        attempt = _new_id()
+        df.write.mode("errorifexists").parquet(f"{self.path}/batch={batch}/attempt={attempt}")
+        _append_marker(self.spark, f"{self.path}/_commits", batch=batch, attempt=attempt)

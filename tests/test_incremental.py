@@ -117,3 +117,33 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
                                                     ("B", Decimal("5.00"), 1)]
     batch = customer_spend(read_table(spark, source, "purchases"), menu)
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, second.collect()))
+
+
+def test_report_reruns_replace_outputs_and_stopped_runs_stay_unseen(spark, tmp_path):
+    from tavola.sources.outputs import ReportRun, latest_run, read_output
+
+    target = str(tmp_path / "report")
+    first = ReportRun(spark, target)
+    first.write(spark.createDataFrame([(1,), (2,)], "v long"), "answer")
+    first.commit()
+    assert sorted(r.v for r in read_output(spark, target, "answer").collect()) == [1, 2]
+    stopped = ReportRun(spark, target)
+    stopped.write(spark.createDataFrame([(9,)], "v long"), "answer")
+    assert latest_run(spark, target).endswith(first.run_id)
+    rerun = ReportRun(spark, target)
+    rerun.write(spark.createDataFrame([(3,)], "v long"), "answer")
+    rerun.commit()
+    assert [r.v for r in read_output(spark, target, "answer").collect()] == [3]
+
+
+def test_loyalty_report_rerun_gives_the_same_summary(spark, data_dir, tmp_path):
+    from tavola.plans.jobs import run_loyalty_report
+    from tavola.sources.outputs import read_output
+
+    source = os.path.join(data_dir, "sf0.001")
+    target = str(tmp_path / "loyalty")
+    once = sorted(map(tuple, run_loyalty_report(spark, source, target).collect()))
+    twice = sorted(map(tuple, run_loyalty_report(spark, source, target).collect()))
+    assert once == twice
+    assert sorted(map(tuple, read_output(spark, target, "customer_summary").collect())) == once
+    assert read_output(spark, target, "member_purchase_ranking").count() > 0
