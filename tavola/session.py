@@ -33,21 +33,23 @@ def get_session(app: str = "tavola", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext).
 
-    On a local master with no such setting a private temporary folder is taken instead;
-    on a cluster the setting is required, because a machine-local folder would not survive
-    the loss of an executor.
+    On a local master with neither, a private temporary folder is taken instead; on a
+    cluster the setting is required, because a machine-local folder would not survive the
+    loss of an executor.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+        return root.rstrip("/")
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder on this cluster")
-        root = tempfile.mkdtemp(prefix="tavola-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tavola-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
