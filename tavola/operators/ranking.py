@@ -82,14 +82,15 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "rn",
     """
     from tavola.session import checkpoint_root
 
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     tie, part, pos = "__tie", "__part", "__pos"
     ordering = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
     ordering.append(F.col(tie).asc())
+    # Without an explicit count, adaptive execution may merge neighbouring ranges; merged
+    # partitions stay contiguous and in order, so the numbering is unaffected.
+    spread = [partitions] if partitions else []
     staged = (df.withColumn(tie, F.monotonically_increasing_id())
-                .repartitionByRange(n, *ordering)
+                .repartitionByRange(*spread, *ordering)
                 .sortWithinPartitions(*ordering)
                 .withColumn(part, F.spark_partition_id())
                 .withColumn(pos, F.monotonically_increasing_id())

@@ -141,3 +141,12 @@ def test_co_occurrence_property(spark, baskets):
            for r in co_occurrence(df, "items", T.LongType()).collect()}
     want = Counter(p for b in baskets for p in itertools.combinations(sorted(b), 2))
     assert got == dict(want)
+
+
+def test_number_rows_with_adaptive_partitioning(spark):
+    rows = [(i % 7, i % 3, None if i % 5 == 0 else "x") for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, j long, s string").repartition(9)
+    out = number_rows(df, ["k", "j", "s"]).collect()
+    assert sorted(r.rn for r in out) == list(range(1, 2001))
+    ordered = [(r.k, r.j, r.s) for r in sorted(out, key=lambda r: r.rn)]
+    assert ordered == sorted(rows, key=lambda t: (t[0], t[1], (0, "") if t[2] is None else (1, t[2])))
