@@ -90,28 +90,37 @@ def most_common_exclusion(customer_orders: DataFrame, pizza_toppings: DataFrame)
 MOST_COMMON_EXCLUSION_SQL = _most_common_sql("exclusions")
 
 
-def _tagged_tokens(exclusions: str = "exclusions", extras: str = "extras"):
-    """Both lists of a line as one array of (kind, token) structs; kind 'x' or 'e'."""
-    def tag(column, kind):
-        return F.transform(id_tokens(column), lambda t: F.struct(F.lit(kind).alias("kind"),
-                                                                 t.alias("token")))
-    return F.concat(tag(exclusions, "x"), tag(extras, "e"))
+def _tagged_tokens(exclusions: str = "__x", extras: str = "__e") -> list:
+    """Both token arrays of a line exploded into one row per token, with ``kind`` 'x' for an
+    exclusion and 'e' for an extra read from the token's position (no lambdas). A line with
+    no tokens gives one row with a NULL token."""
+    return [F.size(exclusions).alias("__nx"),
+            F.posexplode_outer(F.concat(exclusions, extras)).alias("__pos", "token")]
 
 
 def _labels(lines: DataFrame, keys: list[str], pizza_toppings: DataFrame,
             pizza_names: DataFrame, exclude_word: str, carry: list[str] = ()) -> DataFrame:
     """Distinct sorted exclusion and extra names per group of ``keys`` and the item label."""
-    spread = lines.select(*keys, *carry, F.explode_outer(_tagged_tokens()).alias("t"))
-    spread = spread.select(*keys, *carry, "t.kind", F.col("t.token").try_cast("long").alias("__id"))
+    # Split each list once; the arrays are used twice below.
+    tokens = lines.select(*keys, *carry, id_tokens("exclusions").alias("__x"),
+                          id_tokens("extras").alias("__e"))
+    spread = tokens.select(*keys, *carry, *_tagged_tokens())
+    spread = spread.select(
+        *keys, *carry,
+        F.when(F.col("__pos") < F.col("__nx"), "x").otherwise("e").alias("kind"),
+        F.col("token").try_cast("long").alias("__id"))
     named = spread.join(topping_names(pizza_toppings), "__id", "left")
-    grouped = named.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in carry],
-        F.collect_set(F.when(F.col("kind") == "x", F.col("topping_name"))).alias("__x"),
-        F.collect_set(F.when(F.col("kind") == "e", F.col("topping_name"))).alias("__e"))
+    entry = F.when(F.col("topping_name").isNotNull(), F.struct("kind", "topping_name"))
+    grouped = named.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carry],
+                                       F.collect_list(entry).alias("__named"))
+
+    def names_of(kind):
+        chosen = F.filter("__named", lambda n: n["kind"] == kind)
+        return sorted_label(F.transform(chosen, lambda n: n["topping_name"]))
+
     labelled = grouped.join(pizza_names, "pizza_id", "left").select(
         *keys, *carry, "pizza_name",
-        sorted_label(F.col("__x")).alias("exclusions"),
-        sorted_label(F.col("__e")).alias("extras"))
+        names_of("x").alias("exclusions"), names_of("e").alias("extras"))
     label = F.concat(
         F.col("pizza_name"),
         F.when(F.col("exclusions") != "", F.concat(F.lit(exclude_word), "exclusions"))
@@ -321,23 +330,57 @@ FROM lines l LEFT JOIN lists s ON l.rn = s.rn LEFT JOIN pizza_names n ON l.pizza
 """
 
 
-def ingredient_units(lines: DataFrame, pizza_recipes: DataFrame,
-                     pizza_toppings: DataFrame) -> DataFrame:
-    """One row per unit of topping used by the lines: recipe tokens not excluded, plus
-    every extra token; tokens matching no topping are dropped."""
-    billed = apply_recipe(lines, pizza_recipes, "pizza_id", id_tokens("exclusions"),
-                          id_tokens("extras"))
-    spread = billed.select(F.explode("items").alias("token"))
-    return _with_ids(spread).join(pizza_toppings.withColumnRenamed("topping_id", "__id"), "__id")
+def topping_units(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame,
+                  keys: list[str] = ()) -> DataFrame:
+    """Units of each topping used by the lines, per group of ``keys``.
+
+    A line uses every recipe token not equal to one of its exclusion tokens, plus every
+    extra token (repeats count; exclusions never remove extras; tokens matching no topping
+    are dropped). Units add up, so each line only emits its pizza, its distinct exclusion
+    tokens and its extra tokens; these are counted by a partial aggregation before any
+    shuffle, and the recipes are applied to the counts afterwards:
+    ``units = lines x recipe - lines excluding a recipe token + extras``.
+    """
+    keys = list(keys)
+    # Split each list once; the arrays are used twice below.
+    tokens = lines.select(*keys, "pizza_id",
+                          F.array_distinct(id_tokens("exclusions")).alias("__x"),
+                          id_tokens("extras").alias("__e"))
+    marks = F.concat(F.array(F.lit(None).cast("string")), F.col("__x"), F.col("__e"))
+    spread = tokens.select(*keys, "pizza_id", F.size("__x").alias("__nx"),
+                           F.posexplode(marks).alias("__pos", "token"))
+    kind = (F.when(F.col("__pos") == 0, "pizza")
+            .when(F.col("__pos") <= F.col("__nx"), "excluded").otherwise("extra"))
+    counts = (spread.groupBy(*keys, "pizza_id", kind.alias("kind"), "token")
+              .agg(F.count(F.lit(1)).alias("n")))
+    recipe = (pizza_recipes.select("pizza_id", F.explode(id_tokens("toppings")).alias("r_token"))
+              .groupBy(F.col("pizza_id").alias("r_pizza"), "r_token")
+              .agg(F.count(F.lit(1)).alias("times")))
+    # One pass over the counts: a pizza row takes its whole recipe, an exclusion row the
+    # recipe entries it removes, an extra row nothing.
+    applies = (F.col("pizza_id") == F.col("r_pizza")) & (
+        (F.col("kind") == "pizza")
+        | ((F.col("kind") == "excluded") & (F.col("token") == F.col("r_token"))))
+    joined = counts.join(recipe, applies, "left")
+    units = joined.select(
+        *keys,
+        F.when(F.col("kind") == "extra", F.col("token")).otherwise(F.col("r_token")).alias("token"),
+        F.when(F.col("kind") == "extra", F.col("n"))
+        .when(F.col("kind") == "pizza", F.col("n") * F.col("times"))
+        .otherwise(-F.col("n") * F.col("times")).alias("units"))
+    named = _with_ids(units).join(pizza_toppings.withColumnRenamed("topping_id", "__id"), "__id")
+    return (named.groupBy(*keys, F.col("__id").alias("topping_id"), "topping_name")
+            .agg(F.sum("units").cast("long").alias("units"))
+            .filter(F.col("units") > 0))
 
 
 @query("customer_orders", "runner_orders", "pizza_recipes", "pizza_toppings")
 def ingredient_usage(customer_orders: DataFrame, runner_orders: DataFrame,
                      pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """Units of each topping in delivered pizzas, most used first."""
-    units = ingredient_units(delivered_lines(customer_orders, runner_orders), pizza_recipes,
-                             pizza_toppings)
-    return (units.groupBy("topping_name").agg(F.count(F.lit(1)).alias("topping_count"))
+    units = topping_units(delivered_lines(customer_orders, runner_orders), pizza_recipes,
+                          pizza_toppings)
+    return (units.groupBy("topping_name").agg(F.sum("units").cast("long").alias("topping_count"))
             .orderBy(F.col("topping_count").desc(), "topping_name"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tavola.functions import delivered, id_tokens, round_ratio
 from tavola.plans import delivery, ingredients, loyalty, orders
 from tavola.plans.cleaning import clean_courier_rows
-from tavola.plans.ingredients import ingredient_units
+from tavola.plans.ingredients import topping_units
 from tavola.session import work_dir
 from tavola.sources import read_table
 from tavola.sources.outputs import ReportRun
@@ -259,9 +259,8 @@ def run_recipe_report(spark: SparkSession, source: str, target: str) -> DataFram
         return (spread.select(F.col("t").try_cast("long").alias("topping_id"))
                 .groupBy("topping_id").agg(F.count(F.lit(1)).alias(name)))
 
-    used = (ingredient_units(orders.delivered_lines(lines, runner_orders), recipes, toppings)
-            .groupBy(F.col("__id").alias("topping_id"))
-            .agg(F.count(F.lit(1)).alias("units_used")))
+    used = (topping_units(orders.delivered_lines(lines, runner_orders), recipes, toppings)
+            .select("topping_id", F.col("units").alias("units_used")))
     summary = (toppings.join(token_counts(recipes, "toppings", "in_recipes"), "topping_id", "left")
                .join(token_counts(lines, "extras", "times_extra"), "topping_id", "left")
                .join(token_counts(lines, "exclusions", "times_excluded"), "topping_id", "left")
