@@ -27,10 +27,13 @@ def test_volume_breakdowns_sum_to_total(spark, root):
 
 
 def test_changed_plus_unchanged_is_delivered_lines(spark, root):
-    delivered = total(orders.delivered_by_type(spark, root), "delivered_orders")
+    lines = spark.read.parquet(f"{root}/customer_orders.parquet")
+    couriers = spark.read.parquet(f"{root}/runner_orders.parquet")
+    per_customer = {r.customer_id: r["count"] for r in
+                    orders.delivered_lines(lines, couriers).groupBy("customer_id").count().collect()}
     for q in (orders.customer_changed_items, orders.customer_changed_items_fixed):
-        out = q(spark, root)
-        assert total(out, "changed_zza") + total(out, "unchanged_zza") >= delivered
+        got = {r.customer_id: r.changed_zza + r.unchanged_zza for r in q(spark, root).collect()}
+        assert got == per_customer
 
 
 def test_fixed_variants_never_exceed_recorded(spark, root):
