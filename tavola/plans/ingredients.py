@@ -110,9 +110,11 @@ def _labels(lines: DataFrame, keys: list[str], pizza_toppings: DataFrame,
         F.when(F.col("__pos") < F.col("__nx"), "x").otherwise("e").alias("kind"),
         F.col("token").try_cast("long").alias("__id"))
     named = spread.join(topping_names(pizza_toppings), "__id", "left")
+    # A set of (kind, name) pairs: at most two per topping whatever the group's size, and
+    # combined before the shuffle, so a hot (order, pizza) group stays small.
     entry = F.when(F.col("topping_name").isNotNull(), F.struct("kind", "topping_name"))
     grouped = named.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carry],
-                                       F.collect_list(entry).alias("__named"))
+                                       F.collect_set(entry).alias("__named"))
 
     def names_of(kind):
         chosen = F.filter("__named", lambda n: n["kind"] == kind)
