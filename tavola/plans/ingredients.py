@@ -217,12 +217,15 @@ def order_ingredient_lists(customer_orders: DataFrame, pizza_recipes: DataFrame,
     extras outside the recipe are ignored; entries are sorted by their whole text, so '2x '
     entries come first. A line whose whole recipe is excluded is left out.
     """
-    lines = numbered_lines(customer_orders)
+    lines = numbered_lines(customer_orders).select(
+        "rn", "order_id", "pizza_id", id_tokens("exclusions").alias("__x"),
+        id_tokens("extras").alias("__e"))
     recipes = recipe_entries(pizza_recipes, pizza_toppings)
     joined = (lines.join(recipes, "pizza_id", "left").join(pizza_names, "pizza_id", "left")
               .withColumn("recipe", F.coalesce("recipe", F.array().cast(
                   "array<struct<token:string,name:string>>"))))
-    excluded, extra = id_tokens("exclusions"), id_tokens("extras")
+    # The lambdas below read the split lists as columns, so each list is split once per line.
+    excluded, extra = F.col("__x"), F.col("__e")
     kept = F.filter("recipe", lambda r: ~F.array_contains(excluded, r["token"]))
     entries = F.transform(
         F.filter(kept, lambda r: r["name"].isNotNull()),
@@ -279,11 +282,11 @@ def order_ingredient_lists_fixed(customer_orders: DataFrame, pizza_recipes: Data
     among the extras (extras outside the recipe count; exclusions never remove extras).
     Entries are sorted by topping name; quantity 1 is written as the bare name.
     """
-    lines = numbered_lines(customer_orders)
-    units = apply_recipe(lines, pizza_recipes, "pizza_id", id_tokens("exclusions"),
-                         id_tokens("extras"))
-    units = units.withColumn(
-        "units", F.concat(F.array_distinct("kept"), id_tokens("extras")))
+    lines = numbered_lines(customer_orders).select(
+        "rn", "order_id", "pizza_id", id_tokens("exclusions").alias("__x"),
+        id_tokens("extras").alias("__e"))
+    units = apply_recipe(lines, pizza_recipes, "pizza_id", F.col("__x"), F.col("__e"))
+    units = units.withColumn("units", F.concat(F.array_distinct("kept"), F.col("__e")))
     spread = units.select("rn", "order_id", "pizza_id",
                           F.explode_outer("units").alias("token"))
     named = _with_ids(spread).join(topping_names(pizza_toppings), "__id", "left")
