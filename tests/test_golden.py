@@ -15,7 +15,7 @@ def bag(df, *columns):
 
 
 @pytest.fixture(scope="module")
-def diner(spark):
+def shop(spark):
     return restaurant(spark)
 
 
@@ -28,60 +28,60 @@ def run(q, tables):
     return q.transform(*(tables[name] for name in q.tables))
 
 
-def test_customer_total_spend(diner):
-    out = loyalty.customer_total_spend.transform(diner[0], diner[1])
+def test_customer_total_spend(shop):
+    out = loyalty.customer_total_spend.transform(shop[0], shop[1])
     assert bag(out) == [("P", Decimal("29.00")), ("Q", Decimal("11.00")), ("R", Decimal("10.00"))]
 
 
-def test_customer_visit_days(diner):
-    assert bag(loyalty.customer_visit_days.transform(diner[0])) == [("P", 4), ("Q", 2), ("R", 1)]
+def test_customer_visit_days(shop):
+    assert bag(loyalty.customer_visit_days.transform(shop[0])) == [("P", 4), ("Q", 2), ("R", 1)]
 
 
-def test_customer_first_items_keeps_ties_and_repeats(diner):
-    out = loyalty.customer_first_items.transform(diner[0], diner[1])
+def test_customer_first_items_keeps_ties_and_repeats(shop):
+    out = loyalty.customer_first_items.transform(shop[0], shop[1])
     assert bag(out) == sorted([("P", "udon"), ("P", "gyoza"), ("Q", "sushi"), ("R", "udon"),
                                ("R", "udon")])
 
 
-def test_top_item_by_customer(diner):
-    out = loyalty.top_item_by_customer.transform(diner[0], diner[1])
+def test_top_item_by_customer(shop):
+    out = loyalty.top_item_by_customer.transform(shop[0], shop[1])
     assert bag(out) == [("P", "udon", 3), ("R", "udon", 2)]
 
 
-def test_customer_favorite_items(diner):
-    out = loyalty.customer_favorite_items.transform(diner[0], diner[1])
+def test_customer_favorite_items(shop):
+    out = loyalty.customer_favorite_items.transform(shop[0], shop[1])
     assert bag(out) == sorted([("P", "udon"), ("Q", "sushi"), ("Q", "gyoza"), ("R", "udon")])
 
 
-def test_member_first_items(diner):
-    out = loyalty.member_first_items.transform(*diner)
+def test_member_first_items(shop):
+    out = loyalty.member_first_items.transform(*shop)
     assert bag(out) == [("P", d(1, 10), "udon"), ("Q", d(2, 1), "gyoza")]
 
 
-def test_member_last_items_before(diner):
-    out = loyalty.member_last_items_before.transform(*diner)
+def test_member_last_items_before(shop):
+    out = loyalty.member_last_items_before.transform(*shop)
     assert bag(out) == sorted([("P", d(1, 3), "udon"), ("P", d(1, 3), "gyoza"),
                                ("Q", d(1, 5), "sushi")])
 
 
-def test_member_spend_before(diner):
-    out = loyalty.member_spend_before.transform(*diner)
+def test_member_spend_before(shop):
+    out = loyalty.member_spend_before.transform(*shop)
     assert bag(out) == [("P", 2, Decimal("8.00")), ("Q", 1, Decimal("8.00"))]
 
 
-def test_loyalty_points(diner):
-    out = loyalty.loyalty_points.transform(diner[0], diner[1])
+def test_loyalty_points(shop):
+    out = loyalty.loyalty_points.transform(shop[0], shop[1])
     assert bag(out) == [("P", Decimal("370.00")), ("Q", Decimal("190.00")),
                         ("R", Decimal("100.00"))]
 
 
-def test_loyalty_points_promo_does_not_stack(diner):
-    out = loyalty.loyalty_points_promo.transform(*diner)
+def test_loyalty_points_promo_does_not_stack(shop):
+    out = loyalty.loyalty_points_promo.transform(*shop)
     assert bag(out) == [("P", Decimal("450.00")), ("Q", Decimal("160.00"))]
 
 
-def test_member_purchase_ranking(diner):
-    out = loyalty.member_purchase_ranking.transform(*diner)
+def test_member_purchase_ranking(shop):
+    out = loyalty.member_purchase_ranking.transform(*shop)
     got = bag(out, "customer_id", "order_date", "product_name", "member", "ranking")
     expected = sorted([
         ("P", d(1, 3), "udon", "N", None), ("P", d(1, 3), "gyoza", "N", None),
