@@ -18,17 +18,23 @@ _METHODS = {"rank": F.rank, "dense_rank": F.dense_rank, "row_number": F.row_numb
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: str, n: int = 1,
-                  method: str = "rank", descending: bool = False) -> DataFrame:
+                  method: str = "rank", descending: bool = False,
+                  small_groups: bool = False) -> DataFrame:
     """Rows ranked within the top ``n`` of their group by ``order``.
 
     ``method`` is ``rank`` (ties share a place, gaps follow), ``dense_rank`` or
     ``row_number``. With ``n == 1`` and a tie-keeping method every row holding the group's
     extreme value is returned; rows with a NULL ``order`` value never qualify then.
+
+    Pass ``small_groups`` when every group is known to be small (for instance one row per
+    customer and menu dish after an aggregation): a ranking window then does the work in
+    one pass. Otherwise the single-winner form aggregates and semi-joins, which no group
+    size can skew.
     """
     if method not in _METHODS:
         raise ValueError(f"unknown ranking method {method!r}")
     keys = list(keys)
-    if n == 1 and method in ("rank", "dense_rank"):
+    if n == 1 and method in ("rank", "dense_rank") and not small_groups:
         extreme = F.max(order) if descending else F.min(order)
         best = df.groupBy(*keys).agg(extreme.alias(order))
         return df.join(best, keys + [order], "left_semi").select(*df.columns)

@@ -107,8 +107,9 @@ def customer_favorite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Most often bought dish name per customer (names as stored), all ties kept."""
     counts = (counted_purchases(purchases, menu).groupBy("customer_id", "product_name")
               .agg(F.count(F.lit(1)).alias("items")))
-    return top_per_group(counts, ["customer_id"], "items", descending=True).select(
-        "customer_id", "product_name")
+    # At most one row per customer and menu name, so each customer's group is small.
+    return top_per_group(counts, ["customer_id"], "items", descending=True,
+                         small_groups=True).select("customer_id", "product_name")
 
 
 CUSTOMER_FAVORITE_ITEMS_SQL = """

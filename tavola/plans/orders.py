@@ -251,7 +251,8 @@ def customer_favorite_pizza(customer_orders: DataFrame, pizza_names: DataFrame)
     """Most often ordered pizza name per customer with its count, all ties kept."""
     counts = (customer_orders.join(pizza_names, "pizza_id")
               .groupBy("customer_id", "pizza_name").agg(F.count(F.lit(1)).alias("pizzas")))
-    return top_per_group(counts, ["customer_id"], "pizzas", descending=True)
+    # At most one row per customer and pizza name, so each customer's group is small.
+    return top_per_group(counts, ["customer_id"], "pizzas", descending=True, small_groups=True)
 
 
 CUSTOMER_FAVORITE_PIZZA_SQL = """

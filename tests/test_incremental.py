@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from tavola.plans.upserts import (
     merge_deliveries, run_upsert_deliveries, run_upsert_monthly_revenue,
