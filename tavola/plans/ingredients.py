@@ -285,24 +285,40 @@ def order_ingredient_lists_fixed(customer_orders: DataFrame, pizza_recipes: Data
     lines = numbered_lines(customer_orders).select(
         "rn", "order_id", "pizza_id", id_tokens("exclusions").alias("__x"),
         id_tokens("extras").alias("__e"))
-    units = apply_recipe(lines, pizza_recipes, "pizza_id", F.col("__x"), F.col("__e"))
-    units = units.withColumn("units", F.concat(F.array_distinct("kept"), F.col("__e")))
-    spread = units.select("rn", "order_id", "pizza_id",
-                          F.explode_outer("units").alias("token"))
+    recipes = recipe_entries(pizza_recipes, pizza_toppings)
+    joined = (lines.join(recipes, "pizza_id", "left").join(pizza_names, "pizza_id", "left")
+              .withColumn("recipe", F.coalesce("recipe", F.array().cast(
+                  "array<struct<token:string,name:string>>"))))
+    # Recipe part: each distinct recipe topping not excluded counts once; its name comes
+    # with the broadcast recipe, so this needs no shuffle.
+    kept = F.array_distinct(F.filter("recipe", lambda r: ~F.array_contains(F.col("__x"),
+                                                                            r["token"])))
+    kept_names = F.transform(F.filter(kept, lambda r: r["name"].isNotNull()),
+                             lambda r: r["name"])
+    staged = joined.select("rn", "order_id", "pizza_id", "pizza_name",
+                           kept_names.alias("__kept"), "__e")
+    # Extras may name any topping, so only lines that have extras explode them, look the
+    # names up and regroup on the unique line number.
+    plain = staged.filter(F.size("__e") == 0).select(
+        "rn", "order_id", "pizza_id", "pizza_name", F.col("__kept").alias("__names"))
+    spread = staged.filter(F.size("__e") > 0).select(
+        "rn", "order_id", "pizza_id", "pizza_name", "__kept", F.explode("__e").alias("token"))
     named = _with_ids(spread).join(topping_names(pizza_toppings), "__id", "left")
-    grouped = named.groupBy("rn").agg(F.first("order_id").alias("order_id"),
-                                      F.first("pizza_id").alias("pizza_id"),
-                                      F.collect_list("topping_name").alias("__names"))
+    regrouped = named.groupBy("rn").agg(
+        *[F.first(c).alias(c) for c in ("order_id", "pizza_id", "pizza_name", "__kept")],
+        F.collect_list("topping_name").alias("__extra"))
+    grouped = plain.unionByName(regrouped.select(
+        "rn", "order_id", "pizza_id", "pizza_name",
+        F.concat("__kept", "__extra").alias("__names")))
     counted = F.transform(
         F.array_sort(F.array_distinct("__names")),
         lambda n: F.struct(n.alias("name"),
                            F.size(F.filter("__names", lambda m: m == n)).alias("qty")))
     entries = F.transform(counted, lambda e: F.when(e["qty"] == 1, e["name"]).otherwise(
         F.concat(e["qty"].cast("string"), F.lit("x"), e["name"])))
-    return (grouped.join(pizza_names, "pizza_id", "left")
-            .select("rn", "order_id", "pizza_id",
-                    F.concat(F.col("pizza_name"), F.lit(": "),
-                             F.array_join(entries, ", ")).alias("order_name")))
+    return grouped.select("rn", "order_id", "pizza_id",
+                          F.concat(F.col("pizza_name"), F.lit(": "),
+                                   F.array_join(entries, ", ")).alias("order_name"))
 
 
 ORDER_INGREDIENT_LISTS_FIXED_SQL = """
