@@ -150,3 +150,23 @@ def test_number_rows_with_adaptive_partitioning(spark):
     assert sorted(r.rn for r in out) == list(range(1, 2001))
     ordered = [(r.k, r.j, r.s) for r in sorted(out, key=lambda r: r.rn)]
     assert ordered == sorted(rows, key=lambda t: (t[0], t[1], (0, "") if t[2] is None else (1, t[2])))
+
+
+@PROPERTY
+@given(pairs=st.lists(st.tuples(st.integers(-10**9, 10**9), st.integers(1, 10**6)),
+                      min_size=1, max_size=30),
+       digits=st.integers(0, 3))
+def test_round_ratio_matches_exact_fractions(spark, pairs, digits):
+    from fractions import Fraction
+
+    from tavola.functions import round_ratio
+
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r.r for r in df.select(round_ratio(F.col("n"), F.col("d"), digits).alias("r")).collect()]
+    scale = 10 ** digits
+    want = []
+    for n, d in pairs:
+        exact = Fraction(abs(n), d) * scale
+        units = int(exact) + (1 if exact - int(exact) >= Fraction(1, 2) else 0)
+        want.append((-units if n < 0 else units) / scale)
+    assert got == want
