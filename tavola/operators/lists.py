@@ -27,15 +27,16 @@ def resolve_id_list(df: DataFrame, column: str, lookup: DataFrame, id_col: str,
         how = "left" if keep_unknown else "inner"
         return tokens.join(names, "__id", how).drop("__id")
     row = "__row"
+    columns = df.columns
     keyed = df.withColumn(row, F.monotonically_increasing_id())
-    spread = keyed.select(row, F.posexplode(id_tokens(column)).alias("__pos", "token"))
-    spread = spread.withColumn("__id", F.col("token").try_cast("long")).join(names, "__id")
-    listed = spread.groupBy(row).agg(
-        F.array_sort(F.collect_list(F.struct("__pos", name))).alias("__named"))
-    out = keyed.join(listed, row, "left").withColumn(
-        name, F.coalesce(F.transform("__named", lambda s: s[name]),
-                         F.array().cast("array<string>")))
-    return out.drop(row, "__named")
+    spread = keyed.select(row, *columns,
+                          F.posexplode_outer(id_tokens(column)).alias("__pos", "token"))
+    spread = spread.withColumn("__id", F.col("token").try_cast("long")).join(names, "__id", "left")
+    entry = F.when(F.col(name).isNotNull(), F.struct("__pos", name))
+    # One shuffle on the per-row key; the row's own columns travel with it.
+    listed = spread.groupBy(row).agg(*[F.first(c).alias(c) for c in columns],
+                                     F.array_sort(F.collect_list(entry)).alias("__named"))
+    return listed.select(*columns, F.transform("__named", lambda s: s[name]).alias(name))
 
 
 def join_labels(df: DataFrame, keys: Sequence[str], column: str, sep: str = ", ",
