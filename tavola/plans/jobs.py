@@ -10,6 +10,8 @@ aggregates, so the raw facts are scanned once per answer and never again for the
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,18 @@ MONEY = "decimal(22,2)"
 POINTS = "decimal(38,2)"
 
 
+# Answers are independent Spark jobs; this many are submitted at once so that small answers
+# overlap instead of leaving most executors idle.
+CONCURRENT_ANSWERS = 4
+
+
 def write_answers(spark: SparkSession, source: str, run: ReportRun, answers) -> dict[str, str]:
     """Run each query over ``source`` and write it as the run's table ``<query name>``."""
-    return {q.__name__: run.write(q(spark, source), q.__name__) for q in answers}
+    def write(q):
+        return q.__name__, run.write(q(spark, source), q.__name__)
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_ANSWERS) as pool:
+        return dict(pool.map(write, answers))
 
 
 def _read(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
