@@ -27,12 +27,13 @@ def customer_rfm(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Recency (days before the latest purchase date overall), frequency (distinct purchase
     dates) and monetary value (exact spend) per customer, for segmentation."""
     counted = counted_purchases(purchases, menu)
-    reference_day = counted.agg(F.max("order_date")).scalar()
     per_day = counted.groupBy("customer_id", "order_date").agg(F.sum("price").alias("spend"))
     per_customer = per_day.groupBy("customer_id").agg(
         F.max("order_date").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("spend").cast(MONEY_TOTAL).alias("monetary"))
+    # The latest date overall, read from the per-customer aggregate (one row per customer).
+    reference_day = per_customer.agg(F.max("last_purchase")).scalar()
     return per_customer.select(
         "customer_id", "last_purchase",
         F.datediff(reference_day, F.col("last_purchase")).cast("long").alias("recency_days"),
