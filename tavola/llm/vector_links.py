@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tavola.llm.components import components
 from tavola.llm.tables import read
+from tavola.llm.words import mixed
 from tavola.session import checkpoint_root
 
 COSINE = 0.9
@@ -27,7 +28,7 @@ MOST_PIVOTS = 4096
 OVERLAPS = (3, 6, 12)
 AUDITED, LEAST_RECALL = 512, 0.97
 POOL, DEGREE, SPREAD = 64, 24, 1.2
-BEAM, SLACK = 32, 0.2
+BEAM, SLACK = 24, 0.1
 QUERIES_AT_ONCE = 512
 
 
@@ -53,7 +54,10 @@ def matrix(vectors: pd.Series | list[bytes]) -> np.ndarray:
 
 
 def pruned_neighbours(vectors: np.ndarray, first: int, last: int) -> list[np.ndarray]:
-    """For some of the vectors, near ones such that none is much nearer to another one kept."""
+    """For some of the vectors, near ones such that none is much nearer to another one kept.
+
+    Where that leaves few, as around the centre of a tight group, the nearest others fill the list.
+    """
     near = vectors[first:last] @ vectors.T
     near[np.arange(last - first), np.arange(first, last)] = -2
     pool = min(POOL, len(vectors) - 1)
@@ -65,6 +69,7 @@ def pruned_neighbours(vectors: np.ndarray, first: int, last: int) -> list[np.nda
     for k in range(pool):
         kept[:, k] = open_[:, k] & (kept.sum(1) < DEGREE)
         open_ &= ~(kept[:, k, None] & (SPREAD * between[:, k] <= far))
+    kept |= ~kept & (np.cumsum(~kept, axis=1) <= DEGREE - kept.sum(1)[:, None])
     return [found[k][kept[k]] for k in range(last - first)]
 
 
@@ -121,9 +126,10 @@ def two_way_graph(start: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
     """A row of neighbours for each of n vectors, filled up with the vector itself.
 
     Edges also lead back, up to ``DEGREE`` for each vector; vectors that few edges lead to come
-    first, so that a search can reach them.
+    first, in another order each time, so that a search can reach them all.
     """
-    order = np.lexsort((np.bincount(end, minlength=n)[start], end))
+    shuffled = mixed((start * n + end).astype(np.uint64))
+    order = np.lexsort((shuffled, np.bincount(end, minlength=n)[start], end))
     back = end[order]
     few = np.arange(len(back)) - np.searchsorted(back, back) < DEGREE
     start, end = np.append(start, back[few]), np.append(end, start[order][few])
