@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tavola.llm.decontamination import plain
 from tavola.llm.tables import read
-from tavola.llm.words import text_slices
+from tavola.llm.words import Texts, text_slices
 
 SAMPLE_TEXTS = 2000
 SLOT_BITS = 14
@@ -27,9 +27,17 @@ LEAST_CHANCE = 0.5
 # Evidence of neighbouring triples overlaps, so each counts for a third.
 TRIPLE_WEIGHT = 1 / 3
 
+IS_LETTER = np.zeros(256, bool)
+IS_LETTER[128:] = IS_LETTER[65:91] = IS_LETTER[97:123] = True
+
 COUNTRY_LANGUAGES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "ar": "es", "uk": "en", "us": "en", "au": "en", "en": "en"}
 
 
+def letters_only(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The words' letters in lower case, with single blanks for all else, and where each text begins."""
+    return plain(texts._replace(data=np.where(IS_LETTER, np.arange(256, dtype=np.uint8), np.uint8(32))[texts.data]))[:2]
+
+
 def triples(data: np.ndarray) -> np.ndarray:
     """Slot of the three bytes that end at each place."""
     codes = data.astype(np.uint32)
@@ -44,7 +52,7 @@ def language_models(samples: dict[str, list[str]]) -> tuple[list[str], np.ndarra
     for name in names:
         counts = np.full(1 << SLOT_BITS, 0.05)
         for texts in text_slices(pa.array(samples[name], pa.string())):
-            counts += np.bincount(triples(plain(texts)[0]), minlength=1 << SLOT_BITS)
+            counts += np.bincount(triples(letters_only(texts)[0]), minlength=1 << SLOT_BITS)
         rows.append(np.log(counts / counts.sum()))
     rows.append(np.full(1 << SLOT_BITS, -SLOT_BITS * np.log(2)))
     return [*names, OTHER], np.array(rows)
@@ -76,7 +84,7 @@ def identify_languages(texts: DataFrame, labelled: DataFrame, sample: int = SAMP
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(4)):
-                data, bounds, _ = plain(part)
+                data, bounds = letters_only(part)
                 slots = triples(data)
                 full = np.flatnonzero(np.diff(bounds))
                 sums = np.zeros((len(bounds) - 1, len(models.value)))
@@ -84,7 +92,7 @@ def identify_languages(texts: DataFrame, labelled: DataFrame, sample: int = SAMP
                 if len(full):
                     for k, table in enumerate(models.value):
                         sums[full, k] = np.add.reduceat(table[slots], bounds[full])
-                    letters[full] = np.logical_or.reduceat((data >= 97) & (data <= 122) | (data >= 128), bounds[full])
+                    letters[full] = np.logical_or.reduceat(data != 32, bounds[full])
                 likely = pa.ListArray.from_arrays(pa.array(np.arange(len(sums) + 1) * len(models.value), pa.int32()), pa.array(sums.ravel() * TRIPLE_WEIGHT))
                 rows = batch.slice(part.first, len(sums))
                 yield pa.RecordBatch.from_arrays([*(rows.column(k) for k in range(4)), pa.array(letters), likely], ["id", "declared", "address", "host", "letters", "likely"])
@@ -119,15 +127,15 @@ def host_priors(scored: DataFrame, n: int) -> DataFrame:
     hosts = scored.groupBy("host").agg(*tallies).withColumn("domain", domain)
     sums = [F.sum(f"n{k}").alias(f"n{k}") for k in range(n)]
     domains = hosts.groupBy("domain").agg(*sums)
-    everywhere = domains.agg(F.array(*[F.coalesce(F.sum(f"n{k}"), F.lit(0.0)) for k in range(n)]).alias("counts"))
+    everywhere = domains.agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0.0)) for k in range(n)]).first()
+    overall = F.array(*[F.lit((x + SMOOTHING / n) / (sum(everywhere) + SMOOTHING)) for x in everywhere])
 
     def smoothed(counts: Column, prior: Column) -> Column:
         total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
         return F.zip_with(counts, prior, lambda x, p: (x + SMOOTHING * p) / (total + SMOOTHING))
 
     counts = F.array(*[F.col(f"n{k}") for k in range(n)])
-    flat = F.array(*[F.lit(1 / n)] * n)
-    domains = domains.crossJoin(F.broadcast(everywhere.select(smoothed(F.col("counts"), flat).alias("all")))).select("domain", smoothed(counts, F.col("all")).alias("above"))
+    domains = domains.select("domain", smoothed(counts, overall).alias("above"))
     return hosts.join(domains, "domain").select("host", smoothed(counts, F.col("above")).alias("prior"))
 
 
