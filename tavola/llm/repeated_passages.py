@@ -9,11 +9,12 @@ whose name occurs in one document alone can't be repeated; the rest are counted
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tavola.llm.tables import read
 from tavola.llm.words import find_words, mixed, text_slices, window_hashes, windows_inside
@@ -79,7 +80,7 @@ def windows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def cuts(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(id, text, whole, first words of repeated windows) to (id, text without them, two counts)."""
+    """(id, text, whole, first words of repeated windows, rest) to (id, text without them, two counts, rest)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             whole = batch.column(2).to_numpy(zero_copy_only=False)
@@ -103,8 +104,9 @@ def cuts(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                             done = int(words.starts[first + end]) if first + end < last else high
                         kept.append(b"".join([*parts, texts.data[done:high].tobytes()]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first, len(kept)), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words), pa.array(n_removed)],
-                    ["id", "text", "n_words", "n_removed"])
+                    [batch.column(0).slice(texts.first, len(kept)), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words), pa.array(n_removed),
+                     batch.column(4).slice(texts.first, len(kept))],
+                    ["id", "text", "n_words", "n_removed", "rest"])
     return cut
 
 
@@ -115,15 +117,19 @@ def intervals(starts: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
         yield int(run[0]), int(run[-1]) + window
 
 
-def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW_WORDS,
+                             other_columns: Sequence[str] = ()) -> DataFrame:
     """Cut from each text the passages that an earlier document holds too.
 
-    Returns ``id``, ``text`` (what is left, with its own white space), ``n_words`` and
-    ``n_removed`` for every row. Null counts as an empty text; texts shorter than a window stay
-    whole; other columns are not read. Ids must be unique integers.
+    Returns ``id``, ``text`` (what is left, with its own white space), ``n_words``, ``n_removed``
+    and ``rest`` (a struct of the given other columns) for every row with an id. Null counts as an
+    empty text, and texts shorter than a window stay whole. Ids must be unique integers.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    docs = docs.where(F.col(id_column).isNotNull())
+    rest = docs.select(F.col(id_column).cast("long").alias("id"), F.struct(*other_columns, F.lit(None).cast("boolean").alias("_")).alias("rest"))
+    # Both joins of the texts see the same columns and rows, so Spark deals the texts out once.
+    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     found = docs.mapInArrow(summaries(window), "id long, n_words long, sum1 long, sum2 long, names array<long>").checkpoint()
     found = found.where(F.col("n_words") >= window)
     same = ["n_words", "sum1", "sum2"]
@@ -138,8 +144,10 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     owners = placed.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     repeated = placed.join(owners, "hash").where("id > first").groupBy("id").agg(F.collect_list("word").alias("words"))
     marks = copies.where("whole").withColumn("words", F.lit(None).cast("array<int>")).unionByName(repeated.withColumn("whole", F.lit(False)))
-    return docs.join(marks, "id", "left").select("id", "text", F.coalesce("whole", F.lit(False)).alias("whole"), "words").mapInArrow(
-        cuts(window), "id long, text string, n_words long, n_removed long")
+    schema = StructType([StructField("id", LongType()), StructField("text", StringType()), StructField("n_words", LongType()),
+                         StructField("n_removed", LongType()), StructField("rest", rest.schema["rest"].dataType)])
+    marked = docs.join(marks, "id", "left").join(rest, "id", "left")
+    return marked.select("id", "text", F.coalesce("whole", F.lit(False)).alias("whole"), "words", "rest").mapInArrow(cuts(window), schema)
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,5 +159,6 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """Cut repeated passages from the documents; one of which nothing is left goes altogether."""
-    kept = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words").select(F.col("id").alias("doc_id"), "text")
-    return docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    kept = remove_repeated_passages(docs, other_columns=others).where("n_removed = 0 or n_removed < n_words")
+    return kept.select(F.col("id").alias("doc_id"), "text", "rest.*", F.length("text").cast("long").alias("n_chars")).select(docs.columns)
