@@ -76,7 +76,8 @@ def identify_languages(texts: DataFrame, labelled: DataFrame, sample: int = SAMP
     spark = texts.sparkSession
     samples: dict[str, list[str]] = {}
     known = labelled.where("lang is not null and text is not null")
-    for lang, text in known.orderBy(F.xxhash64("id"), "id").select("lang", "text").limit(sample).toLocalIterator():
+    chosen = known.select("id").orderBy(F.xxhash64("id"), "id").limit(sample)
+    for lang, text in known.join(F.broadcast(chosen), "id", "left_semi").select("lang", "text").toLocalIterator():
         samples.setdefault(lang, []).append(text)
     names, tables = language_models(samples)
     models = spark.sparkContext.broadcast(tables)
