@@ -26,18 +26,14 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: str, n: int = 1,
     ``row_number``. With ``n == 1`` and a tie-keeping method every row holding the group's
     extreme value is returned; rows with a NULL ``order`` value never qualify then.
 
-    Pass ``small_groups`` when every group is known to be small (for instance one row per
-    customer and menu dish after an aggregation): a ranking window then does the work in
-    one pass. Otherwise the single-winner form aggregates and semi-joins, which no group
-    size can skew.
+    Spark drops rows that can't place before it deals them out by group, so a group of any
+    size costs little. Pass ``small_groups`` to let rows with a NULL ``order`` take part.
     """
     if method not in _METHODS:
         raise ValueError(f"unknown ranking method {method!r}")
     keys = list(keys)
     if n == 1 and method in ("rank", "dense_rank") and not small_groups:
-        extreme = F.max(order) if descending else F.min(order)
-        best = df.groupBy(*keys).agg(extreme.alias(order))
-        return df.join(best, keys + [order], "left_semi").select(*df.columns)
+        df = df.filter(F.col(order).isNotNull())
     ordering = F.col(order).desc() if descending else F.col(order).asc()
     window = Window.partitionBy(*keys).orderBy(ordering)
     place = "__place"

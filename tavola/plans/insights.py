@@ -279,15 +279,13 @@ FREQUENT_SHARE = 0.01
 def approx_frequent_products(purchases: DataFrame) -> DataFrame:
     """Products making up at least 1% of purchases with a non-NULL product id.
 
-    A single scan: counts per product (partially aggregated before the shuffle) and the
-    grand total come out of one rollup, and the total is read back as a scalar subquery of
-    the same aggregate. The counts reported are exact, which meets any error bound.
+    One pass: purchases are counted per product, and the total is the sum of these counts.
+    The counts reported are exact, which meets any error bound.
     """
-    rows = purchases.filter(F.col("product_id").isNotNull())
-    rolled = rows.rollup("product_id").agg(F.count(F.lit(1)).alias("n"),
-                                           F.grouping_id().alias("level"))
-    total = rolled.filter(F.col("level") == 1).select("n").scalar()
-    return (rolled.filter((F.col("level") == 0) & (F.col("n") >= F.lit(FREQUENT_SHARE) * total))
+    counts = (purchases.filter(F.col("product_id").isNotNull())
+              .groupBy("product_id").agg(F.count(F.lit(1)).alias("n")))
+    total = F.sum("n").over(Window.partitionBy())
+    return (counts.withColumn("total", total).filter(F.col("n") >= F.lit(FREQUENT_SHARE) * F.col("total"))
             .select("product_id", F.col("n").cast("double").alias("approx_purchases")))
 
 
