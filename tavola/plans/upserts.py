@@ -1,9 +1,9 @@
 """Keyed merges of arriving batches into maintained tables.
 
-Each batch is merged into the latest committed version and the result is committed as the
-next version (see ``tavola.sources.outputs.SnapshotTable``), so every batch is applied
-exactly once, a restart resumes after the last committed batch, and merging a batch again
-leaves the table unchanged.
+Each batch is merged into the parts of the table that hold its keys (see
+``tavola.sources.outputs.KeyedTable``), and the input files and rows it covered are recorded with
+it. So every input row is applied exactly once, also when a run was stopped or when a new file's
+name sorts before those already merged.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from tavola.plans.insights import monthly_revenue
 from tavola.session import work_dir
 from tavola.sources import read_table
 from tavola.sources.batches import read_batch, table_batches
-from tavola.sources.outputs import SnapshotTable
+from tavola.sources.outputs import KeyedTable, replace_rows
 
-DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_at", "distance_km", "duration_min",
-                    "delivered"]
-REVENUE_COLUMNS = ["month", "product_id", "items", "revenue"]
+DELIVERIES = ("order_id long, runner_id long, pickup_at timestamp_ntz, distance_km double, "
+              "duration_min double, delivered boolean")
+MONTHLY_REVENUE = "month date, product_id long, items long, revenue decimal(22,2)"
+
+merge_deliveries = replace_rows(["order_id"])
 
 
 def latest_per_key(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -30,26 +32,18 @@ def latest_per_key(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(record, arrival).alias("r")).select("r.*")
 
 
-def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Insert unseen orders and replace the record of orders present in ``batch``."""
-    if current is None:
-        return batch
-    kept = current.join(batch.select("order_id"), "order_id", "left_anti")
-    return kept.unionByName(batch)
-
-
 def run_upsert_deliveries(spark: SparkSession, source: str, target: str,
-                          batches_per_file: int = 4) -> DataFrame:
-    """Merge courier rows batch by batch into the delivery table at ``target``."""
-    table = SnapshotTable(spark, target)
-    done = table.last_committed()
-    for number, batch in enumerate(table_batches(spark, source, "runner_orders", batches_per_file)):
-        if done is not None and number <= done:
-            continue
+                          batches: int = 4) -> DataFrame:
+    """Merge the courier rows not merged yet into the delivery table at ``target``. Within one
+    run the later row in file order wins, and rows of a later run win over earlier ones."""
+    table = KeyedTable(spark, target, ["order_id"], DELIVERIES)
+    last = table.last_batch()
+    todo = table_batches(spark, source, "runner_orders", batches, table.applied())
+    for number, batch in enumerate(todo, 0 if last is None else last + 1):
         records = clean_courier_rows(read_batch(spark, batch))
-        latest = latest_per_key(records, "order_id", DELIVERY_COLUMNS)
-        table.commit(number, merge_deliveries(table.read(), latest))
-    return table.read().select(*DELIVERY_COLUMNS)
+        latest = latest_per_key(records, "order_id", table.schema.names)
+        table.merge(number, latest, merge_deliveries, batch.applied)
+    return table.read()
 
 
 def upsert_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -68,31 +62,23 @@ FROM runner_orders
 """
 
 
-def merge_revenue(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_revenue(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Add a batch's monthly counts and amounts to the table; new pairs are inserted."""
-    if current is None:
-        return batch
-    joined = current.alias("c").join(batch.alias("b"), ["month", "product_id"], "full")
-    return joined.select(
-        "month", "product_id",
-        (F.coalesce("c.items", F.lit(0)) + F.coalesce("b.items", F.lit(0))).alias("items"),
-        (F.coalesce("c.revenue", F.lit(0)) + F.coalesce("b.revenue", F.lit(0)))
-        .cast("decimal(22,2)").alias("revenue"))
+    return current.unionByName(batch).groupBy("month", "product_id").agg(
+        F.sum("items").alias("items"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
 
 
 def run_upsert_monthly_revenue(spark: SparkSession, source: str, target: str,
-                               batches_per_file: int = 4) -> DataFrame:
-    """Merge purchases batch by batch into the monthly revenue table at ``target``; late
+                               batches: int = 4) -> DataFrame:
+    """Merge the purchases not merged yet into the monthly revenue table at ``target``; late
     rows update the month of their own order date."""
-    table = SnapshotTable(spark, target)
-    menu = read_table(spark, source, "menu")
-    done = table.last_committed()
-    for number, batch in enumerate(table_batches(spark, source, "purchases", batches_per_file)):
-        if done is not None and number <= done:
-            continue
+    table = KeyedTable(spark, target, ["month", "product_id"], MONTHLY_REVENUE)
+    menu, last = read_table(spark, source, "menu"), table.last_batch()
+    todo = table_batches(spark, source, "purchases", batches, table.applied())
+    for number, batch in enumerate(todo, 0 if last is None else last + 1):
         rows = read_batch(spark, batch).select("customer_id", "order_date", "product_id")
-        table.commit(number, merge_revenue(table.read(), monthly_revenue(rows, menu)))
-    return table.read().select(*REVENUE_COLUMNS)
+        table.merge(number, monthly_revenue(rows, menu), merge_revenue, batch.applied)
+    return table.read()
 
 
 def upsert_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:

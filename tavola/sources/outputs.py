@@ -5,10 +5,10 @@ of them are complete, appends a commit marker to ``{target}/_commits``. Readers
 latest committed run, so a rerun replaces a report's outputs as a whole and a run stopped
 half way is simply never seen: no row is lost or doubled.
 
-A snapshot table keeps one complete version per applied batch under
-``{path}/batch=<n>/attempt=<id>`` and appends a marker for the batch after the version is
-written. A restart resumes after the last committed batch; a half-written attempt is left
-where it is and a fresh attempt is written.
+A keyed table is split into parts by a hash of its key. Merging a batch writes only the parts
+that the batch touches, under ``{path}/data/<attempt>/part=<n>``, and then appends a marker that
+names the current folder of every part and the input rows applied. A restart goes on from the last
+marker; a half-written attempt is never read.
 
 Nothing here removes files: earlier runs and versions stay until an operator prunes them.
 """
@@ -17,10 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _new_id() -> str:
@@ -81,34 +83,80 @@ def read_output(spark: SparkSession, target: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{run}/{name}")
 
 
-class SnapshotTable:
-    """A table rebuilt once per input batch, with exactly-once batch application."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        return _markers(self.spark, f"{self.path}/_commits")
-
-    def last_committed(self) -> int | None:
-        commits = self._commits()
-        return None if commits is None else commits.agg(F.max("batch")).first()[0]
-
-    def read(self, batch: int | None = None) -> DataFrame | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        if batch is None:
-            batch = commits.agg(F.max("batch")).first()[0]
-        chosen = (commits.filter(F.col("batch") == batch)
-                  .orderBy(F.col("committed_at").desc()).first())
-        if chosen is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/batch={batch}/attempt={chosen.attempt}")
-
-    def commit(self, batch: int, df: DataFrame) -> None:
-        """Write ``df`` as the version after ``batch``, then mark the batch applied."""
-        attempt = _new_id()
-        df.write.mode("errorifexists").parquet(f"{self.path}/batch={batch}/attempt={attempt}")
-        _append_marker(self.spark, f"{self.path}/_commits", batch=batch, attempt=attempt)
+KEYED_MARKER = ("batch long, attempt string, committed_at timestamp, "
+                "parts array<struct<part int, folder string>>, "
+                "applied array<struct<file string, end_row long>>")
+
+
+class KeyedTable:
+    """A table kept current by merging batches, each applied exactly once.
+
+    ``parts`` is how many parts the key's hash deals rows to: choose it so that one part is about
+    the size of a file. It must stay the same for the life of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str | T.StructType,
+                 parts: int = 32):
+        self.spark, self.path, self.keys, self.parts = spark, path.rstrip("/"), list(keys), parts
+        self.schema = spark.createDataFrame([], schema).schema
+
+    def _last(self):
+        markers = _markers(self.spark, f"{self.path}/_commits")
+        return None if markers is None else markers.orderBy(
+            F.col("batch").desc(), F.col("committed_at").desc()).first()
+
+    def last_batch(self) -> int | None:
+        last = self._last()
+        return None if last is None else last.batch
+
+    def applied(self) -> dict[str, int]:
+        """For every input file, up to which row it has been merged; one entry per file."""
+        markers = _markers(self.spark, f"{self.path}/_commits")
+        if markers is None:
+            return {}
+        ends = markers.select(F.explode("applied").alias("a")).groupBy("a.file").agg(
+            F.max("a.end_row").alias("end_row"))
+        return {r.file: r.end_row for r in ends.collect()}
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """The table after the last merged batch."""
+        last = self._last()
+        return self._read([] if last is None else [p.folder for p in last.parts])
+
+    def merge(self, batch: int, changes: DataFrame,
+              combine: Callable[[DataFrame, DataFrame], DataFrame],
+              applied: Iterable[tuple[str, int]] = ()) -> None:
+        """Replace the parts that ``changes`` touches by ``combine(their rows, changes)``.
+
+        ``changes`` is computed once and kept by the executors until the merge ends. ``applied``
+        names the input files merged by this batch and the row up to which each was read.
+        """
+        last, attempt = self._last(), _new_id()
+        folders = {} if last is None else {p.part: p.folder for p in last.parts}
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int")
+        changes = changes.select(*self.schema.names).persist()
+        try:
+            touched = [r.part for r in changes.select(part.alias("part")).distinct().collect()]
+            if touched:
+                current = self._read(folders[p] for p in touched if p in folders)
+                merged = combine(current, changes).withColumn("part", part)
+                (merged.hint("rebalance", F.col("part")).write.mode("errorifexists")
+                 .partitionBy("part").parquet(f"{self.path}/data/{attempt}"))
+        finally:
+            changes.unpersist()
+        folders |= {p: f"data/{attempt}/part={p}" for p in touched}
+        marker = (batch, attempt, dt.datetime.now(), sorted(folders.items()), list(applied))
+        (self.spark.createDataFrame([marker], KEYED_MARKER).coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/_commits"))
+
+
+def replace_rows(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge that inserts new keys and replaces the rows of keys present in the changes."""
+    return lambda current, changes: current.join(
+        changes.select(*keys), keys, "left_anti").unionByName(changes)

@@ -1,11 +1,13 @@
 """Running totals kept up to date from tables read as unbounded streams.
 
-The input folder is watched with a file stream source (schema declared, one file per
-trigger). Aggregation state lives in the query's checkpoint, so a restart neither loses
-nor double-counts rows, and there is no watermark: a late row still counts in its own
-group. Each micro-batch's changed groups are merged into a snapshot table keyed by the
-group; the micro-batch id is the snapshot's batch number, so a replayed micro-batch after
-a restart is recognised and skipped.
+The input folder is watched with a file stream source of a declared schema. Aggregation state lives
+in the query's checkpoint, so a restart neither loses nor double-counts rows, and there is no
+watermark: a late row still counts in its own group. Each micro-batch's changed groups are merged
+into a table keyed by the group; the micro-batch id is the batch number there, so a micro-batch
+replayed after a restart is recognised and skipped.
+
+Every ``run_*`` function takes the folder to write to; calling it again with that folder goes on
+where the last call ended.
 """
 
 from __future__ import annotations
@@ -16,25 +18,24 @@ from pyspark.sql import functions as F
 from tavola.functions import delivered
 from tavola.session import work_dir
 from tavola.sources import SCHEMAS, read_table
-from tavola.sources.outputs import SnapshotTable
+from tavola.sources.outputs import KeyedTable, replace_rows
 
+FILES_PER_BATCH = 64
 
-def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of ``root`` read as a stream, in file order, one file per micro-batch."""
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
+
+def stream_table(spark: SparkSession, root: str, name: str,
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A table of ``root`` read as a stream, in file order."""
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
             .parquet(f"{root.rstrip('/')}/{name}.parquet*"))
 
 
-def keyed_sink(table: SnapshotTable, keys: list[str]):
+def keyed_sink(table: KeyedTable):
     """A ``foreachBatch`` function replacing the rows of the changed keys in ``table``."""
     def merge(changed: DataFrame, batch_id: int) -> None:
-        done = table.last_committed()
-        if done is not None and batch_id <= done:
-            return
-        current = table.read()
-        merged = changed if current is None else (
-            current.join(changed.select(*keys), keys, "left_anti").unionByName(changed))
-        table.commit(batch_id, merged)
+        done = table.last_batch()
+        if done is None or batch_id > done:
+            table.merge(batch_id, changed, replace_rows(table.keys))
     return merge
 
 
@@ -43,9 +44,8 @@ def run_running_totals(aggregated: DataFrame, keys: list[str], target: str,
     """Start the streaming aggregation writing to ``target/table`` with its checkpoint in
     ``target/checkpoint``. With ``until_caught_up`` it processes what is available and
     returns the final table; otherwise it returns the running query."""
-    table = SnapshotTable(aggregated.sparkSession, f"{target}/table")
-    writer = (aggregated.writeStream.outputMode("update")
-              .foreachBatch(keyed_sink(table, keys))
+    table = KeyedTable(aggregated.sparkSession, f"{target}/table", keys, aggregated.schema)
+    writer = (aggregated.writeStream.outputMode("update").foreachBatch(keyed_sink(table))
               .option("checkpointLocation", f"{target}/checkpoint"))
     if not until_caught_up:
         return writer.start()
@@ -59,12 +59,15 @@ def hourly_order_volume(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ordered_zzas"))
 
 
+def run_hourly_order_volume(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Pizzas per order date and hour in the table at ``target``, brought up to date."""
+    lines = stream_table(spark, source, "customer_orders")
+    return run_running_totals(hourly_order_volume(lines), ["order_date", "time_hour"], target)
+
+
 def stream_hourly_order_volume(spark: SparkSession, root: str) -> DataFrame:
     """Pizzas per order date and hour, maintained from order lines read as a stream."""
-    target = work_dir(spark, "stream_hourly_order_volume")
-    out = run_running_totals(hourly_order_volume(stream_table(spark, root, "customer_orders")),
-                             ["order_date", "time_hour"], target)
-    return out.select("order_date", "time_hour", "ordered_zzas")
+    return run_hourly_order_volume(spark, root, work_dir(spark, "stream_hourly_order_volume"))
 
 
 STREAM_HOURLY_ORDER_VOLUME_SQL = """
@@ -80,13 +83,17 @@ def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("items")))
 
 
+def run_customer_spend(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Spend and items per customer in the table at ``target``, brought up to date."""
+    purchases = stream_table(spark, source, "purchases")
+    return run_running_totals(customer_spend(purchases, read_table(spark, source, "menu")),
+                              ["customer_id"], target)
+
+
 def stream_customer_spend(spark: SparkSession, root: str) -> DataFrame:
     """Running spend and items per customer from purchases read as a stream, priced from
     the static menu."""
-    target = work_dir(spark, "stream_customer_spend")
-    spend = customer_spend(stream_table(spark, root, "purchases"), read_table(spark, root, "menu"))
-    return run_running_totals(spend, ["customer_id"], target).select(
-        "customer_id", "total_spent", "items")
+    return run_customer_spend(spark, root, work_dir(spark, "stream_customer_spend"))
 
 
 STREAM_CUSTOMER_SPEND_SQL = """
@@ -105,13 +112,16 @@ def runner_outcomes(runner_orders: DataFrame) -> DataFrame:
         tally(F.col("pickup_time") == "null").alias("cancelled_orders"))
 
 
+def run_runner_outcomes(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Outcomes per courier in the table at ``target``, brought up to date."""
+    return run_running_totals(runner_outcomes(stream_table(spark, source, "runner_orders")),
+                              ["runner_id"], target)
+
+
 def stream_runner_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Orders handled, delivered and cancelled per courier from courier rows read as a
     stream."""
-    target = work_dir(spark, "stream_runner_outcomes")
-    out = run_running_totals(runner_outcomes(stream_table(spark, root, "runner_orders")),
-                             ["runner_id"], target)
-    return out.select("runner_id", "total_orders", "delivered_orders", "cancelled_orders")
+    return run_runner_outcomes(spark, root, work_dir(spark, "stream_runner_outcomes"))
 
 
 STREAM_RUNNER_OUTCOMES_SQL = """
@@ -120,3 +130,43 @@ SELECT runner_id, COUNT(*) AS total_orders,
        COUNT(*) FILTER (WHERE pickup_time = 'null') AS cancelled_orders
 FROM runner_orders GROUP BY 1
 """
+
+
+def order_status(lines: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Lines and courier record of every order found in either table, as one aggregation: rows of
+    both may come in any order and any time apart."""
+    outcome = (F.when(F.col("pickup_time").isNull(), "unrecorded")
+               .when(F.col("pickup_time") == "null", "cancelled").otherwise("delivered"))
+    record = F.struct("runner_id", outcome.alias("status"))
+    placed = lines.select("order_id", "order_time", F.lit(1).alias("line"),
+                          F.lit(None).cast("struct<runner_id:bigint,status:string>").alias("record"))
+    taken = couriers.select("order_id", F.lit(None).cast("timestamp_ntz").alias("order_time"),
+                            F.lit(0).alias("line"), record.alias("record"))
+    orders = placed.union(taken).groupBy("order_id").agg(
+        F.min("order_time").alias("ordered_at"), F.sum("line").alias("pizzas"),
+        F.max("record").alias("record"))
+    return orders.select("order_id", "ordered_at", "pizzas", "record.runner_id",
+                         F.coalesce("record.status", F.lit("unassigned")).alias("status"))
+
+
+def run_order_status(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """The status of every order in the table at ``target``, brought up to date."""
+    status = order_status(stream_table(spark, source, "customer_orders"),
+                          stream_table(spark, source, "runner_orders"))
+    return run_running_totals(status, ["order_id"], target)
+
+
+def stream_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Live order board: when each order was placed, its pizzas, its courier and its status, from
+    order lines and courier records both read as streams."""
+    return run_order_status(spark, root, work_dir(spark, "stream_order_status"))
+
+
+STREAM_ORDER_STATUS_SQL = """
+WITH l AS (SELECT order_id, MIN(order_time) AS ordered_at, COUNT(*) AS pizzas
+           FROM customer_orders GROUP BY 1)
+SELECT order_id, l.ordered_at, COALESCE(l.pizzas, 0) AS pizzas, r.runner_id,
+       CASE WHEN r.order_id IS NULL THEN 'unassigned' WHEN r.pickup_time IS NULL THEN 'unrecorded'
+            WHEN r.pickup_time = 'null' THEN 'cancelled' ELSE 'delivered' END AS status
+FROM l FULL JOIN runner_orders r USING (order_id)
+"""

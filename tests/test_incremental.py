@@ -11,9 +11,13 @@ import pyarrow.parquet as pq
 from tavola.plans.upserts import (
     merge_deliveries, run_upsert_deliveries, run_upsert_monthly_revenue,
 )
-from tavola.sources.outputs import SnapshotTable
-from tavola.streaming.streams import customer_spend, run_running_totals, stream_table
+from tavola.plans.insights import monthly_revenue
 from tavola.sources import read_table
+from tavola.sources.outputs import KeyedTable
+from tavola.streaming.streams import (
+    customer_spend, order_status, run_customer_spend, run_hourly_order_volume, run_order_status,
+    run_runner_outcomes, runner_outcomes,
+)
 
 RUNNER_SCHEMA = pa.schema([("order_id", pa.int64()), ("runner_id", pa.int64()),
                            ("pickup_time", pa.string()), ("distance", pa.string()),
@@ -46,7 +50,7 @@ def test_upsert_replaces_and_inserts(spark, tmp_path):
     source = str(tmp_path / "in")
     write_part(source, "runner_orders", 0, FIRST, RUNNER_SCHEMA)
     write_part(source, "runner_orders", 1, SECOND, RUNNER_SCHEMA)
-    out = run_upsert_deliveries(spark, source, str(tmp_path / "table"), batches_per_file=1)
+    out = run_upsert_deliveries(spark, source, str(tmp_path / "table"), batches=1)
     assert deliveries(out) == [(1, 1, True, 5.0), (2, 1, False, None), (3, 2, False, None),
                                (4, 2, True, 7.5)]
 
@@ -64,13 +68,11 @@ def test_merging_a_batch_twice_changes_nothing(spark):
 def test_upsert_resumes_after_a_stop(spark, tmp_path):
     source, target = str(tmp_path / "in"), str(tmp_path / "table")
     write_part(source, "runner_orders", 0, FIRST, RUNNER_SCHEMA)
-    run_upsert_deliveries(spark, source, target, batches_per_file=1)
-    assert SnapshotTable(spark, target).last_committed() == 0
+    run_upsert_deliveries(spark, source, target, batches=1)
     write_part(source, "runner_orders", 1, SECOND, RUNNER_SCHEMA)
-    out = run_upsert_deliveries(spark, source, target, batches_per_file=1)
-    assert SnapshotTable(spark, target).last_committed() == 1
+    out = run_upsert_deliveries(spark, source, target, batches=1)
     assert [r for r in deliveries(out) if r[0] == 2] == [(2, 1, False, None)]
-    again = run_upsert_deliveries(spark, source, target, batches_per_file=1)
+    again = run_upsert_deliveries(spark, source, target, batches=1)
     assert deliveries(again) == deliveries(out)
 
 
@@ -92,7 +94,7 @@ def test_monthly_revenue_late_rows_and_batch_sizes(spark, tmp_path):
                 (d(2021, 2, 1), 1, 2, Decimal("16.00")), (d(2021, 2, 1), 2, 1, Decimal("5.00"))]
     for slices in (1, 2, 3):
         out = run_upsert_monthly_revenue(spark, source, str(tmp_path / f"t{slices}"),
-                                         batches_per_file=slices)
+                                         batches=slices)
         assert sorted(map(tuple, out.collect())) == expected
 
 
@@ -103,21 +105,70 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     write_part(source, "purchases", 0, [("A", d(2021, 1, 5), 1), ("A", d(2021, 1, 5), 1),
                                         ("B", d(2021, 1, 6), 2)], PURCHASE_SCHEMA)
     menu = read_table(spark, source, "menu")
-    first = run_running_totals(customer_spend(stream_table(spark, source, "purchases"), menu),
-                               ["customer_id"], target)
+    first = run_customer_spend(spark, source, target)
     assert sorted(map(tuple, first.collect())) == [("A", Decimal("16.00"), 2),
                                                    ("B", Decimal("5.00"), 1)]
     # A later file with a late row for customer A and an unknown product.
     write_part(source, "purchases", 1, [("A", d(2021, 1, 1), 2), ("C", d(2021, 1, 9), 7)],
                PURCHASE_SCHEMA)
-    second = run_running_totals(customer_spend(stream_table(spark, source, "purchases"), menu),
-                                ["customer_id"], target)
+    second = run_customer_spend(spark, source, target)
     assert sorted(map(tuple, second.collect())) == [("A", Decimal("21.00"), 3),
                                                     ("B", Decimal("5.00"), 1)]
     batch = customer_spend(read_table(spark, source, "purchases"), menu)
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, second.collect()))
 
 
+LINE_SCHEMA = pa.schema([("order_id", pa.int64()), ("customer_id", pa.int64()),
+                         ("pizza_id", pa.int64()), ("exclusions", pa.string()),
+                         ("extras", pa.string()), ("order_time", pa.timestamp("us"))])
+
+
+def test_streams_of_orders_go_on_in_their_folder(spark, tmp_path):
+    source = str(tmp_path / "in")
+    at = dt.datetime(2021, 1, 1, 9, 59)
+    parts = [([(1, 7, 1, None, None, at), (1, 7, 1, None, None, at)], FIRST[1:]),
+             ([(1, 7, 2, None, None, at), (4, 8, 1, None, None, at)], [FIRST[0], SECOND[1]])]
+    for k, (lines, couriers) in enumerate(parts):
+        # The second file of each table sorts before the first.
+        write_part(source, "customer_orders", 9 - k, lines, LINE_SCHEMA)
+        write_part(source, "runner_orders", 9 - k, couriers, RUNNER_SCHEMA)
+        volume = run_hourly_order_volume(spark, source, str(tmp_path / "volume"))
+        outcomes = run_runner_outcomes(spark, source, str(tmp_path / "outcomes"))
+        status = run_order_status(spark, source, str(tmp_path / "status"))
+        tables = [read_table(spark, source, t) for t in ("customer_orders", "runner_orders")]
+        assert [r.ordered_zzas for r in volume.collect()] == [tables[0].count()]
+        assert sorted(outcomes.collect()) == sorted(runner_outcomes(tables[1]).collect())
+        assert (sorted(status.collect(), key=lambda r: r.order_id)
+                == sorted(order_status(*tables).collect(), key=lambda r: r.order_id))
+
+
+def test_upserts_take_a_new_file_that_sorts_first(spark, tmp_path):
+    source = str(tmp_path / "in")
+    _menu(source)
+    d = dt.date
+    sales = [[("A", d(2021, 1, 5), 1), ("A", d(2021, 2, 1), 2)], [("B", d(2021, 1, 9), 1)] * 3]
+    for k, couriers in enumerate((FIRST, SECOND)):
+        write_part(source, "runner_orders", 9 - k, couriers, RUNNER_SCHEMA)
+        write_part(source, "purchases", 9 - k, sales[k], PURCHASE_SCHEMA)
+        out = run_upsert_deliveries(spark, source, str(tmp_path / "deliveries"), batches=2)
+        revenue = run_upsert_monthly_revenue(spark, source, str(tmp_path / "revenue"), batches=2)
+    assert deliveries(out) == [(1, 1, True, 5.0), (2, 1, False, None), (3, 2, False, None),
+                               (4, 2, True, 7.5)]
+    whole = monthly_revenue(read_table(spark, source, "purchases"), read_table(spark, source, "menu"))
+    assert sorted(map(tuple, revenue.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_a_merge_writes_only_the_parts_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"], "k long, v long", parts=8)
+    assert table.read().count() == 0
+    replace = lambda current, changes: current.join(changes, "k", "left_anti").union(changes)
+    table.merge(0, spark.range(100).selectExpr("id k", "0L v"), replace)
+    table.merge(1, spark.range(1).selectExpr("id k", "1L v"), replace)
+    folders = sorted((tmp_path / "t" / "data").iterdir())
+    assert [len(list(f.glob("part=*"))) for f in folders] == [8, 1]
+    assert sorted(map(tuple, table.read().collect())) == [(k, int(k == 0)) for k in range(100)]
+
+
 def test_report_reruns_replace_outputs_and_stopped_runs_stay_unseen(spark, tmp_path):
     from tavola.sources.outputs import ReportRun, latest_run, read_output
 
