@@ -61,11 +61,11 @@ def read_wall_clock(c: Column | str) -> Column:
     return F.when(c.rlike(WALL_CLOCK_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-def first_number(c: Column | str) -> Column:
-    """The first decimal number in the text, as a double; NULL when there is none."""
+def first_number(c: Column | str, kind: str = "double") -> Column:
+    """The first decimal number in the text, as a value of type ``kind``; NULL when there is none."""
     c = _col(c)
     found = F.regexp_extract(c, NUMBER_PATTERN, 1)
-    return F.when(found != "", found.try_cast("double"))
+    return F.when(found != "", found.try_cast(kind))
 
 
 def digits_value(c: Column | str) -> Column:

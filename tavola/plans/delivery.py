@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tavola.functions import (
@@ -402,3 +402,56 @@ s AS (SELECT o.time_hour, COUNT(*) AS orders,
 SELECT time_hour, orders, cancelled, {_round_sql('cancelled', 'orders', 3)} AS cancelled_share
 FROM s
 """
+
+
+HOUR_US = 3600 * 1_000_000
+
+
+@query("runner_orders")
+def peak_deliveries_by_hour(runner_orders: DataFrame) -> DataFrame:
+    """Per clock hour, the deliveries under way at any moment of it and the most at one moment.
+
+    Each delivery is cut at full hours. Starts and ends are summed per moment before the running
+    total, so an hour takes one row per different moment, however many deliveries it has.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    start = seconds_between(epoch, read_wall_clock("pickup_time")) * 1_000_000
+    length = (first_number("duration", "decimal(24,10)") * 60_000_000).cast("long")
+    trips = runner_orders.select(start.alias("start"), (start + length).alias("end")).filter(
+        F.col("end") > F.col("start"))
+    hour = F.explode(F.sequence(F.floor(F.col("start") / HOUR_US),
+                                F.floor((F.col("end") - 1) / HOUR_US))).alias("hour")
+    pieces = trips.select("start", "end", hour)
+    ends = F.array(
+        F.struct(F.greatest("start", F.col("hour") * HOUR_US).alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))
+    moments = (pieces.select("hour", F.inline(ends))
+               .filter(F.col("at") < (F.col("hour") + 1) * HOUR_US)
+               .groupBy("hour", "at").agg(F.sum("step").alias("change"),
+                                          F.count_if(F.col("step") == 1).alias("started")))
+    under_way = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    peaks = moments.withColumn("under_way", under_way).groupBy("hour").agg(
+        F.sum("started").alias("deliveries"), F.max("under_way").alias("peak"))
+    return peaks.select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("hour") / 24).cast("int"))
+        .alias("delivery_date"), F.pmod("hour", F.lit(24)).cast("long").alias("time_hour"),
+        "deliveries", "peak")
+
+
+PEAK_DELIVERIES_BY_HOUR_SQL = """
+WITH t AS (
+  SELECT TRY_CAST(pickup_time AS TIMESTAMP) AS a,
+         NULLIF(regexp_extract(duration, '[0-9]+([.][0-9]+)?'), '')::DOUBLE AS minutes
+  FROM runner_orders WHERE regexp_matches(pickup_time, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$')),
+d AS (SELECT row_number() OVER () AS id, a, a + to_microseconds((minutes * 60000000)::BIGINT) AS b
+      FROM t WHERE a IS NOT NULL AND minutes > 0),
+h AS (SELECT id, a, b, unnest(generate_series(date_trunc('hour', a),
+                                              b - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour
+      FROM d),
+m AS (SELECT DISTINCT hour, greatest(a, hour) AS at FROM h),
+n AS (SELECT m.hour, m.at, COUNT(*) AS under_way
+      FROM m JOIN h ON m.hour = h.hour AND h.a <= m.at AND m.at < h.b GROUP BY 1, 2)
+SELECT hour::DATE AS delivery_date, hour(hour)::BIGINT AS time_hour,
+       (SELECT COUNT(*) FROM h WHERE h.hour = n.hour) AS deliveries, MAX(under_way) AS peak
+FROM n GROUP BY hour
+"""

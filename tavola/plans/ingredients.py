@@ -2,19 +2,18 @@
 
 Topping lists are ids joined by ', '; SQL NULL, '' and 'null' hold no ids. The small, fixed
 dimension tables (pizza names, toppings, recipes) join to the lines by hash joins that Spark
-broadcasts after checking their size. Per-line labels that need the names of arbitrary
-toppings explode the line's tokens, look the names up, and regroup on a per-line key, one
-shuffle whose key is unique and therefore never skewed.
+broadcasts after checking their size. Labels per line look topping names up in one small map, so
+lines are not shuffled for them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tavola.functions import id_tokens
-from tavola.operators import apply_recipe, most_frequent, number_rows
+from tavola.functions import id_tokens, id_values
+from tavola.operators import apply_recipe, most_frequent, number_rows, resolve_id_list
 from tavola.operators.lists import sorted_label
 from tavola.operators.pairs import co_occurrence
 from tavola.plans.orders import delivered_lines
@@ -55,9 +54,15 @@ LEFT JOIN pizza_toppings p ON TRY_CAST(t.token AS BIGINT) = p.topping_id
 """
 
 
+def name_of_topping(pizza_toppings: DataFrame) -> Column:
+    """All topping names as one map value keyed by topping id; the table is small and fixed."""
+    entries = F.collect_list(F.struct("topping_id", "topping_name"))
+    return pizza_toppings.agg(F.map_from_entries(entries)).scalar()
+
+
 def _most_common(customer_orders: DataFrame, pizza_toppings: DataFrame, column: str):
-    tokens = customer_orders.select(F.explode(id_tokens(column)).alias("token"))
-    named = _with_ids(tokens).join(topping_names(pizza_toppings), "__id")
+    named = resolve_id_list(customer_orders.select(column), column, pizza_toppings, "topping_id",
+                            "topping_name", keep_unknown=False, name="topping_name")
     return most_frequent(named, ["topping_name"], k=1, count_name="topping_count")
 
 
@@ -98,37 +103,40 @@ def _tagged_tokens(exclusions: str = "__x", extras: str = "__e") -> list:
             F.posexplode_outer(F.concat(exclusions, extras)).alias("__pos", "token")]
 
 
+def _item_label(exclude_word: str) -> Column:
+    """The pizza's name followed by what is left out and what is added, if anything."""
+    return F.concat(
+        F.col("pizza_name"),
+        F.when(F.col("exclusions") != "", F.concat(F.lit(exclude_word), "exclusions"))
+        .otherwise(""),
+        F.when(F.col("extras") != "", F.concat(F.lit(EXTRA_LABEL), "extras")).otherwise(""))
+
+
 def _labels(lines: DataFrame, keys: list[str], pizza_toppings: DataFrame,
-            pizza_names: DataFrame, exclude_word: str, carry: list[str] = ()) -> DataFrame:
+            pizza_names: DataFrame, exclude_word: str) -> DataFrame:
     """Distinct sorted exclusion and extra names per group of ``keys`` and the item label."""
     # Split each list once; the arrays are used twice below.
-    tokens = lines.select(*keys, *carry, id_tokens("exclusions").alias("__x"),
+    tokens = lines.select(*keys, id_tokens("exclusions").alias("__x"),
                           id_tokens("extras").alias("__e"))
-    spread = tokens.select(*keys, *carry, *_tagged_tokens())
+    spread = tokens.select(*keys, *_tagged_tokens())
     spread = spread.select(
-        *keys, *carry,
+        *keys,
         F.when(F.col("__pos") < F.col("__nx"), "x").otherwise("e").alias("kind"),
         F.col("token").try_cast("long").alias("__id"))
     named = spread.join(topping_names(pizza_toppings), "__id", "left")
     # A set of (kind, name) pairs: at most two per topping whatever the group's size, and
     # combined before the shuffle, so a hot (order, pizza) group stays small.
     entry = F.when(F.col("topping_name").isNotNull(), F.struct("kind", "topping_name"))
-    grouped = named.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carry],
-                                       F.collect_set(entry).alias("__named"))
+    grouped = named.groupBy(*keys).agg(F.collect_set(entry).alias("__named"))
 
     def names_of(kind):
         chosen = F.filter("__named", lambda n: n["kind"] == kind)
         return sorted_label(F.transform(chosen, lambda n: n["topping_name"]))
 
     labelled = grouped.join(pizza_names, "pizza_id", "left").select(
-        *keys, *carry, "pizza_name",
+        *keys, "pizza_name",
         names_of("x").alias("exclusions"), names_of("e").alias("extras"))
-    label = F.concat(
-        F.col("pizza_name"),
-        F.when(F.col("exclusions") != "", F.concat(F.lit(exclude_word), "exclusions"))
-        .otherwise(""),
-        F.when(F.col("extras") != "", F.concat(F.lit(EXTRA_LABEL), "extras")).otherwise(""))
-    return labelled.withColumn("customer_order", label)
+    return labelled.withColumn("customer_order", _item_label(exclude_word))
 
 
 @query("customer_orders", "pizza_toppings", "pizza_names")
@@ -183,11 +191,16 @@ def order_item_labels_fixed(customer_orders: DataFrame, pizza_toppings: DataFram
                             pizza_names: DataFrame) -> DataFrame:
     """Item label for every line, none dropped, with the names of its excluded and extra
     toppings and the correct spelling."""
-    lines = customer_orders.withColumn("__line", F.monotonically_increasing_id())
-    out = _labels(lines, ["__line"], pizza_toppings, pizza_names, EXCLUDE_FIXED,
-                  carry=["order_id", "pizza_id"])
-    return out.select("order_id", "pizza_id", "pizza_name", "exclusions", "extras",
-                      "customer_order")
+    lines = customer_orders.withColumn("__names", name_of_topping(pizza_toppings))
+
+    def names_in(column):
+        names = F.transform(id_values(column), lambda i: F.try_element_at("__names", i))
+        return sorted_label(F.filter(names, lambda n: n.isNotNull()))
+
+    named = lines.join(pizza_names, "pizza_id", "left").select(
+        "order_id", "pizza_id", "pizza_name", names_in("exclusions").alias("exclusions"),
+        names_in("extras").alias("extras"))
+    return named.withColumn("customer_order", _item_label(EXCLUDE_FIXED))
 
 
 ORDER_ITEM_LABELS_FIXED_SQL = _labels_sql(EXCLUDE_FIXED, "line", "")
@@ -285,40 +298,21 @@ def order_ingredient_lists_fixed(customer_orders: DataFrame, pizza_recipes: Data
     lines = numbered_lines(customer_orders).select(
         "rn", "order_id", "pizza_id", id_tokens("exclusions").alias("__x"),
         id_tokens("extras").alias("__e"))
-    recipes = recipe_entries(pizza_recipes, pizza_toppings)
-    joined = (lines.join(recipes, "pizza_id", "left").join(pizza_names, "pizza_id", "left")
-              .withColumn("recipe", F.coalesce("recipe", F.array().cast(
-                  "array<struct<token:string,name:string>>"))))
-    # Recipe part: each distinct recipe topping not excluded counts once; its name comes
-    # with the broadcast recipe, so this needs no shuffle.
-    kept = F.array_distinct(F.filter("recipe", lambda r: ~F.array_contains(F.col("__x"),
-                                                                            r["token"])))
-    kept_names = F.transform(F.filter(kept, lambda r: r["name"].isNotNull()),
-                             lambda r: r["name"])
-    staged = joined.select("rn", "order_id", "pizza_id", "pizza_name",
-                           kept_names.alias("__kept"), "__e")
-    # Extras may name any topping, so only lines that have extras explode them, look the
-    # names up and regroup on the unique line number.
-    plain = staged.filter(F.size("__e") == 0).select(
-        "rn", "order_id", "pizza_id", "pizza_name", F.col("__kept").alias("__names"))
-    spread = staged.filter(F.size("__e") > 0).select(
-        "rn", "order_id", "pizza_id", "pizza_name", "__kept", F.explode("__e").alias("token"))
-    named = _with_ids(spread).join(topping_names(pizza_toppings), "__id", "left")
-    regrouped = named.groupBy("rn").agg(
-        *[F.first(c).alias(c) for c in ("order_id", "pizza_id", "pizza_name", "__kept")],
-        F.collect_list("topping_name").alias("__extra"))
-    grouped = plain.unionByName(regrouped.select(
-        "rn", "order_id", "pizza_id", "pizza_name",
-        F.concat("__kept", "__extra").alias("__names")))
-    counted = F.transform(
-        F.array_sort(F.array_distinct("__names")),
-        lambda n: F.struct(n.alias("name"),
-                           F.size(F.filter("__names", lambda m: m == n)).alias("qty")))
-    entries = F.transform(counted, lambda e: F.when(e["qty"] == 1, e["name"]).otherwise(
-        F.concat(e["qty"].cast("string"), F.lit("x"), e["name"])))
-    return grouped.select("rn", "order_id", "pizza_id",
-                          F.concat(F.col("pizza_name"), F.lit(": "),
-                                   F.array_join(entries, ", ")).alias("order_name"))
+    used = apply_recipe(lines, pizza_recipes, "pizza_id", remove=F.col("__x"), add=F.col("__e"))
+    tokens = F.concat(F.array_distinct("kept"), F.col("__e"))
+    listed = (used.select("rn", "order_id", "pizza_id",
+                          F.transform(tokens, lambda t: t.try_cast("long")).alias("__ids"))
+              .withColumn("__names", name_of_topping(pizza_toppings)))
+    counted = F.transform(F.array_distinct("__ids"), lambda i: F.struct(
+        F.try_element_at("__names", i).alias("name"),
+        F.size(F.filter("__ids", lambda j: j == i)).alias("qty")))
+    entries = F.transform(
+        F.array_sort(F.filter(counted, lambda e: e["name"].isNotNull())),
+        lambda e: F.when(e["qty"] == 1, e["name"]).otherwise(
+            F.concat(e["qty"].cast("string"), F.lit("x"), e["name"])))
+    return listed.join(pizza_names, "pizza_id", "left").select(
+        "rn", "order_id", "pizza_id",
+        F.concat("pizza_name", F.lit(": "), F.array_join(entries, ", ")).alias("order_name"))
 
 
 ORDER_INGREDIENT_LISTS_FIXED_SQL = """
@@ -339,9 +333,9 @@ units AS (
   SELECT rn, unnest(string_split(extras, ', ')) AS token FROM lines
   WHERE extras IS NOT NULL AND extras NOT IN ('', 'null')),
 qty AS (
-  SELECT u.rn, p.topping_name, COUNT(*) AS n
+  SELECT u.rn, p.topping_id, p.topping_name, COUNT(*) AS n
   FROM units u JOIN pizza_toppings p ON TRY_CAST(u.token AS BIGINT) = p.topping_id
-  GROUP BY 1, 2),
+  GROUP BY 1, 2, 3),
 lists AS (
   SELECT rn, string_agg(CASE WHEN n = 1 THEN topping_name ELSE n || 'x' || topping_name END,
                         ', ' ORDER BY topping_name) AS list

@@ -8,6 +8,8 @@ map-side instead of in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -354,3 +356,52 @@ SELECT customer_id, month, points,
                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
 FROM m
 """
+
+
+POINTS_AS_OF = dt.date(2021, 12, 31)
+POINTS_VALID_MONTHS = 12
+
+
+def points_balance(purchases: DataFrame, menu: DataFrame, members: DataFrame,
+                   as_of: dt.date) -> DataFrame:
+    """Points of every member earned up to ``as_of``, those older than twelve months by then, and
+    the balance."""
+    rows = counted_purchases(purchases, menu).filter(F.col("order_date") <= F.lit(as_of))
+    # Summed per day first, so that a customer with very many purchases reaches the join as few rows.
+    daily = rows.groupBy("customer_id", "order_date",
+                         (F.col("product_name") == BONUS_PRODUCT).alias("bonus")).agg(
+        F.sum("price").alias("spend"))
+    first_week = F.col("order_date").between(F.col("join_date"),
+                                             F.date_add("join_date", PROMO_DAYS - 1))
+    points = points_expression(F.col("spend"), POINTS_PER_UNIT, [(F.col("bonus") | first_week, 2)])
+    expired = F.col("order_date") < F.add_months(F.lit(as_of), -POINTS_VALID_MONTHS)
+
+    def total(value):
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,2)")
+
+    sums = members.join(daily, "customer_id", "left").groupBy("customer_id").agg(
+        total(points).alias("earned_points"),
+        total(F.when(expired, points)).alias("expired_points"))
+    return sums.withColumn("balance", (F.col("earned_points") - F.col("expired_points"))
+                           .cast("decimal(38,2)"))
+
+
+@query("purchases", "menu", "members")
+def member_points_expiry(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Points balance of every member at the end of 2021, points older than twelve months expired."""
+    return points_balance(purchases, menu, members, POINTS_AS_OF)
+
+
+MEMBER_POINTS_EXPIRY_SQL = """
+WITH p AS (
+  SELECT b.customer_id, s.order_date,
+         m.price * 10 * CASE WHEN m.product_name = 'sushi'
+                               OR s.order_date BETWEEN b.join_date AND b.join_date + 6
+                             THEN 2 ELSE 1 END AS points
+  FROM members b LEFT JOIN (purchases s JOIN menu m ON s.product_id = m.product_id)
+    ON b.customer_id = s.customer_id AND s.order_date <= DATE '2021-12-31')
+SELECT customer_id, COALESCE(SUM(points), 0) AS earned_points,
+       COALESCE(SUM(points) FILTER (WHERE order_date < DATE '2020-12-31'), 0) AS expired_points,
+       COALESCE(SUM(points) FILTER (WHERE order_date >= DATE '2020-12-31'), 0) AS balance
+FROM p GROUP BY 1
+"""

@@ -1,7 +1,7 @@
-"""Declared schemas of the nine input tables and the reader used by every query.
+"""Declared schemas of the input tables and the reader used by every query.
 
-Tables live as ``{root}/{name}.parquet``. They are always read with the declared schema, so
-a file of another shape fails at the scan instead of producing wrong answers later.
+Tables live as ``{root}/{name}.parquet``. They are always read with the declared schema; a missing
+column is an error when the table is read, a column of another type at the scan.
 """
 
 from __future__ import annotations
@@ -30,6 +30,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("order_date", T.DateType()),
         T.StructField("product_id", T.LongType()),
     ]),
+    "web_purchases": T.StructType([
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("product_id", T.LongType()),
+    ]),
     # Pizza delivery side
     "pizza_names": T.StructType([
         T.StructField("pizza_id", T.LongType()),
@@ -43,6 +48,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("pizza_id", T.LongType()),
         T.StructField("toppings", T.StringType()),
     ]),
+    "pizza_prices": T.StructType([
+        T.StructField("pizza_id", T.LongType()),
+        T.StructField("price", _MONEY),
+    ]),
+    "topping_prices": T.StructType([
+        T.StructField("topping_id", T.LongType()),
+        T.StructField("price", _MONEY),
+    ]),
     "customer_orders": T.StructType([
         T.StructField("order_id", T.LongType()),
         T.StructField("customer_id", T.LongType()),

@@ -16,6 +16,7 @@ from tavola.operators import (
     number_rows, parse_quantity, resolve_id_list, score_points, top_per_group,
 )
 from tavola.operators.pairs import co_occurrence
+from tavola.plans import ingredients
 
 PROPERTY = settings(max_examples=15, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -170,3 +171,14 @@ def test_round_ratio_matches_exact_fractions(spark, pairs, digits):
         units = int(exact) + (1 if exact - int(exact) >= Fraction(1, 2) else 0)
         want.append((-units if n < 0 else units) / scale)
     assert got == want
+
+
+def test_toppings_of_one_name_are_counted_by_id(spark):
+    from fixtures import pizzeria
+
+    t = pizzeria(spark)
+    toppings = spark.createDataFrame([(1, "Basil"), (2, "Cheese"), (3, "Olive"), (4, "Cheese")],
+                                     t["pizza_toppings"].schema)
+    rows = ingredients.order_ingredient_lists_fixed.transform(
+        t["customer_orders"], t["pizza_recipes"], toppings, t["pizza_names"]).collect()
+    assert [r.order_name for r in rows if r.rn == 1] == ["Plain: Cheese, Cheese"]
