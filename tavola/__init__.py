@@ -2,7 +2,7 @@
 
 The package is layered:
 
-* ``tavola.sources``   declared schemas and readers for the nine input tables;
+* ``tavola.sources``   declared schemas and readers for the input tables;
 * ``tavola.functions`` Column expressions: placeholder-null tests, id lists, unit text,
   wall-clock parsing, exact rounding, calendar periods;
 * ``tavola.operators`` reusable DataFrame operators (top per group, as-of around a date,
@@ -11,7 +11,7 @@ The package is layered:
 * ``tavola.streaming`` Structured Streaming versions of the running totals.
 
 Every query is a function ``name(spark, root)`` that reads ``{root}/{table}.parquet`` and
-returns a lazy DataFrame; ``name.transform(*tables)`` is the same query over DataFrames.
+returns a DataFrame (jobs, loads, streams, models and numbered lines run at once); ``name.transform(*tables)`` is the same query over DataFrames.
 """
 
 from tavola.session import get_session, work_dir

@@ -87,7 +87,7 @@ def _round_sql(num: str, den: str, digits: int) -> str:
 def runner_avg_pickup_minutes(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Mean minutes from order to pickup per courier over delivered lines (an order of n
     pizzas weighs n), rounded to one decimal."""
-    lines = with_pickup_seconds(delivered_lines(customer_orders, runner_orders), runner_orders)
+    lines = with_pickup_seconds(customer_orders, delivered_orders(runner_orders))
     return _average_minutes(lines, ["runner_id"])
 
 
@@ -128,7 +128,7 @@ FROM s GROUP BY runner_id
 @query("customer_orders", "runner_orders")
 def order_prep_time(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Per delivered order and pickup delay: the delay in seconds and the number of pizzas."""
-    lines = with_pickup_seconds(delivered_lines(customer_orders, runner_orders), runner_orders)
+    lines = with_pickup_seconds(customer_orders, delivered_orders(runner_orders))
     return lines.groupBy("order_id", "time_sec").agg(F.count(F.lit(1)).alias("no_pizzas"))
 
 
