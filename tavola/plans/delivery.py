@@ -19,7 +19,7 @@ from tavola.functions import (
     round_ratio, seconds_between, text_before,
 )
 from tavola.operators import condition_rates, elapsed_between
-from tavola.plans.orders import delivered_lines, delivered_orders
+from tavola.plans.orders import delivered_orders
 from tavola.sources import query
 
 # Seven-day sign-up periods are anchored on this date (a Friday).
