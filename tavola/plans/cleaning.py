@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions import delivered, id_values, read_wall_clock
-from tavola.operators import number_rows, parse_quantity
+from tavola.operators import clean_missing, number_rows, parse_quantity
 from tavola.plans.ingredients import LINE_ORDER
 from tavola.session import work_dir
 from tavola.sources import read_table
@@ -82,13 +82,13 @@ FROM n
 def clean_courier_rows(runner_orders: DataFrame) -> DataFrame:
     """Courier rows with pickup time, distance and duration parsed beside the raw text, the
     delivered flag and the trimmed cancellation reason (NULL for blank spellings)."""
-    reason = F.trim("cancellation")
     rows = runner_orders.withColumn("pickup_at", read_wall_clock("pickup_time"))
     rows = parse_quantity(rows, "distance", "decimal", "distance_km")
-    return parse_quantity(rows, "duration", "decimal", "duration_min").withColumns({
+    rows = parse_quantity(rows, "duration", "decimal", "duration_min").withColumns({
         "delivered": delivered("pickup_time"),
-        "cancel_reason": F.when(~reason.isin("", "null"), reason),
+        "cancel_reason": F.trim("cancellation"),
     })
+    return clean_missing(rows, ["cancel_reason"])
 
 
 def parse_failures(clean: DataFrame) -> DataFrame:

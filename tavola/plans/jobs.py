@@ -4,12 +4,14 @@ of a report as its own table, write a summary table, and return the summary.
 Each ``run_*`` entry point takes an input folder and an output folder. A run writes all its
 tables into a fresh run folder and commits them together (``tavola.sources.outputs``), so a
 rerun replaces the outputs as a whole and a stopped run is never seen: no row is lost or
-doubled. The summaries are built from the answers just written, which are small per-key
-aggregates, so the raw facts are scanned once per answer and never again for the summary.
+doubled. The growing tables are read from their files once per report; all answers and the
+summary use the copy that the executors keep while the report runs.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +58,28 @@ POINTS = "decimal(38,2)"
 CONCURRENT_ANSWERS = 4
 
 
+def reading_once(*tables: str) -> Callable:
+    """Make a report read each of the named input tables from its files only once.
+
+    While the report runs, executors keep the rows in memory and, where that is short, on their
+    disks. Spark answers every read of these tables from there, and reads again what a lost
+    executor held.
+    """
+    def wrap(report: Callable[[SparkSession, str, str], DataFrame]):
+        @functools.wraps(report)
+        def run(spark: SparkSession, source: str, target: str) -> DataFrame:
+            kept = [read_table(spark, source, name).persist() for name in tables]
+            try:
+                for table in kept:
+                    table.count()
+                return report(spark, source, target)
+            finally:
+                for table in kept:
+                    table.unpersist()
+        return run
+    return wrap
+
+
 def write_answers(spark: SparkSession, source: str, run: ReportRun, answers) -> dict[str, str]:
     """Run each query over ``source`` and write it as the run's table ``<query name>``."""
     def write(q):
@@ -75,6 +99,7 @@ def _finish(run: ReportRun, summary: DataFrame, name: str) -> DataFrame:
     return run.read(name)
 
 
+@reading_once("purchases", "members")
 def run_loyalty_report(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the eleven loyalty answers and a per-customer summary; return the summary.
 
@@ -139,6 +164,7 @@ def customer_loyalty_job(spark: SparkSession, root: str) -> DataFrame:
     return run_loyalty_report(spark, root, work_dir(spark, "customer_loyalty_job"))
 
 
+@reading_once("customer_orders", "runner_orders")
 def run_order_volume_report(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the ten order-volume answers and a per-customer summary; return the summary."""
     run = ReportRun(spark, target)
@@ -192,6 +218,7 @@ def order_volume_job(spark: SparkSession, root: str) -> DataFrame:
     return run_order_volume_report(spark, root, work_dir(spark, "order_volume_job"))
 
 
+@reading_once("customer_orders", "runner_orders")
 def run_delivery_report(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the cleaned courier rows (raw text beside parsed values), the delivery answers
     and a per-courier summary; return the summary."""
@@ -252,6 +279,7 @@ def delivery_performance_job(spark: SparkSession, root: str) -> DataFrame:
     return run_delivery_report(spark, root, work_dir(spark, "delivery_performance_job"))
 
 
+@reading_once("customer_orders", "runner_orders")
 def run_recipe_report(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the six recipe answers and a per-topping summary; return the summary.
 

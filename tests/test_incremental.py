@@ -197,3 +197,15 @@ def test_loyalty_report_rerun_gives_the_same_summary(spark, data_dir, tmp_path):
     assert once == twice
     assert sorted(map(tuple, read_output(spark, target, "customer_summary").collect())) == once
     assert read_output(spark, target, "member_purchase_ranking").count() > 0
+
+
+def test_reports_read_their_growing_tables_from_files_once(spark, data_dir):
+    from tavola.plans.jobs import reading_once
+
+    def plan(spark, source, target):
+        spend = read_table(spark, source, "purchases").groupBy("customer_id").count()
+        return spend._jdf.queryExecution().executedPlan().toString()
+
+    source = os.path.join(data_dir, "sf0.001")
+    assert "InMemoryTableScan" in reading_once("purchases")(plan)(spark, source, "")
+    assert "InMemoryTableScan" not in plan(spark, source, "")
