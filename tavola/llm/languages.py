@@ -154,15 +154,20 @@ def document_evidence(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id"), "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("address"), F.col("source").alias("host"))
 
 
+def labelled_texts(docs: DataFrame) -> DataFrame:
+    """Documents as examples of their languages."""
+    return docs.select(F.col("doc_id").alias("id"), "text", "lang")
+
+
 def text_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document and of every web page; the other one's id is null."""
     docs = read(spark, folder, "documents")
     both = document_evidence(docs).unionByName(page_evidence(read(spark, folder, "pages")), allowMissingColumns=True)
     both = both.withColumn("id", F.struct("doc_id", "page_id"))
-    return identify_languages(both, docs.withColumnRenamed("doc_id", "id")).select("id.doc_id", "id.page_id", "lang", "chance", "accepted")
+    return identify_languages(both, labelled_texts(docs)).select("id.doc_id", "id.page_id", "lang", "chance", "accepted")
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """Keep the documents in one of the languages of the others."""
-    found = identify_languages(document_evidence(docs).withColumnRenamed("doc_id", "id"), docs.withColumnRenamed("doc_id", "id"))
+    found = identify_languages(document_evidence(docs).withColumnRenamed("doc_id", "id"), labelled_texts(docs))
     return docs.join(found.where("accepted").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
