@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tavola.session import checkpointed
+
 LEAST_COSINE = 0.6
 NOTICE_WORDS = "(?i)licen[cs]e|permission is hereby|redistribution and use|redistribute it|public domain"
 LICENCE_FILE = "(?i)^(licen[cs]e|copying|notice)(\\.[a-z]+)?$"
@@ -84,6 +86,7 @@ def find_licences(files: DataFrame, path_column: str = "path", text_column: str
     files = files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text"))
     lines = F.filter(F.split("text", "[\\r\\n]+"), lambda line: line.rlike(NOTICE_WORDS))
     stated = files.where(F.col("text").rlike(NOTICE_WORDS)).select("path", F.explode(F.array_distinct(F.transform(lines, F.trim))).alias("line"))
+    stated = checkpointed(stated)  # used five times below, while the texts are read once
     matched = matched_notices(stated.groupBy("line").agg(F.count("*").alias("files")))
     own = stated.join(matched, "line").groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("own"))
 
