@@ -24,6 +24,8 @@ OTHER = "other"
 DECLARED_RIGHT, ADDRESS_RIGHT = 0.95, 0.9
 SMOOTHING = 10.0
 LEAST_CHANCE = 0.5
+# A host with more than one in so many texts is common, so there are fewer common hosts than this.
+COMMON_HOSTS = 1000
 # Evidence of neighbouring triples overlaps, so each counts for a third.
 TRIPLE_WEIGHT = 1 / 3
 
@@ -105,9 +107,11 @@ def identify_languages(texts: DataFrame, labelled: DataFrame, sample: int = SAMP
     evidence = [F.get("likely", F.lit(k)) + told("declared", name, names, DECLARED_RIGHT) + told("address", name, names, ADDRESS_RIGHT) for k, name in enumerate(names)]
     scored = scored.withColumn("evidence", F.array(*evidence)).withColumn("host", F.lower(F.coalesce("host", F.lit(""))))
     scored = scored.withColumn("first", F.array_position("evidence", F.array_max("evidence")).cast("int"))
-    priors = host_priors(scored.where("letters"), len(names))
-    joint = F.zip_with("evidence", F.coalesce("prior", F.array(*[F.lit(1 / len(names))] * len(names))), lambda x, prior: x + F.log(prior))
-    scored = scored.join(priors, "host", "left").withColumn("joint", joint).withColumn("most", F.array_max("joint"))
+    priors = host_priors(scored, len(names))
+    common = F.broadcast(priors.where("common"))
+    scored = scored.join(common, "host").unionByName(scored.join(common, "host", "left_anti").join(priors, "host"))
+    joint = F.zip_with("evidence", "prior", lambda x, prior: x + F.log(prior))
+    scored = scored.withColumn("joint", joint).withColumn("most", F.array_max("joint"))
     chance = 1 / F.aggregate("joint", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("most")))
     lang = F.get(F.array(*map(F.lit, names)), F.array_position("joint", F.col("most")).cast("int") - 1)
     return scored.select("id", lang.alias("lang"), chance.alias("chance"), "letters").select(
@@ -122,13 +126,16 @@ def told(column: str, name: str, names: list[str], right: float) -> Column:
 
 
 def host_priors(scored: DataFrame, n: int) -> DataFrame:
-    """Share of each language on every host, from counts of the likeliest languages."""
+    """Share of each language on every host, from counts of the likeliest languages of texts with letters.
+
+    Also tells which hosts are ``common``; joins with those need no shuffle.
+    """
     domain = F.substring_index("host", ".", -2)
-    tallies = [F.count_if(F.col("first") == k + 1).cast("double").alias(f"n{k}") for k in range(n)]
-    hosts = scored.groupBy("host").agg(*tallies).withColumn("domain", domain)
-    sums = [F.sum(f"n{k}").alias(f"n{k}") for k in range(n)]
+    tallies = [F.count_if(F.col("letters") & (F.col("first") == k + 1)).cast("double").alias(f"n{k}") for k in range(n)]
+    hosts = scored.groupBy("host").agg(*tallies, F.count("*").alias("texts")).withColumn("domain", domain)
+    sums = [F.sum(f"n{k}").alias(f"n{k}") for k in range(n)] + [F.sum("texts").alias("texts")]
     domains = hosts.groupBy("domain").agg(*sums)
-    everywhere = domains.agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0.0)) for k in range(n)]).first()
+    *everywhere, texts = domains.agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0.0)) for k in range(n)], F.coalesce(F.sum("texts"), F.lit(0))).first()
     overall = F.array(*[F.lit((x + SMOOTHING / n) / (sum(everywhere) + SMOOTHING)) for x in everywhere])
 
     def smoothed(counts: Column, prior: Column) -> Column:
@@ -137,7 +144,8 @@ def host_priors(scored: DataFrame, n: int) -> DataFrame:
 
     counts = F.array(*[F.col(f"n{k}") for k in range(n)])
     domains = domains.select("domain", smoothed(counts, overall).alias("above"))
-    return hosts.join(domains, "domain").select("host", smoothed(counts, F.col("above")).alias("prior"))
+    return hosts.join(domains, "domain").select(
+        "host", smoothed(counts, F.col("above")).alias("prior"), (F.col("texts") * COMMON_HOSTS > texts).alias("common"))
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
