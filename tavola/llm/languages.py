@@ -12,13 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tavola.llm.decontamination import plain
 from tavola.llm.tables import read
 from tavola.llm.words import Texts, text_slices
 
-SAMPLE_TEXTS = 2000
+# Of each language.
+SAMPLE_TEXTS = 1000
 SLOT_BITS = 14
 OTHER = "other"
 DECLARED_RIGHT, ADDRESS_RIGHT = 0.95, 0.9
@@ -48,16 +49,36 @@ def triples(data: np.ndarray) -> np.ndarray:
     return (codes * np.uint32(2654435761)) >> np.uint32(32 - SLOT_BITS)
 
 
-def language_models(samples: dict[str, list[str]]) -> tuple[list[str], np.ndarray]:
+def example_texts(labelled: DataFrame, sample: int) -> DataFrame:
+    """``lang`` and ``text`` of up to ``sample`` texts of every language, those with the smallest hashes of their ids."""
+    known = labelled.where("lang is not null and text is not null")
+    hashed = known.select("lang", "id", F.xxhash64("id").alias("hash"))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
+    # Of a common language, only twice the needed share of the hashes is sorted.
+    counts = hashed.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("n"), F.min("hash").alias("least"))
+    low = (F.col("hash") == F.col("least")) | ((F.col("hash") / 2.0**64 + 0.5) * F.col("n") < 2 * sample + 100)
+    chosen = hashed.join(F.broadcast(counts), (F.col("lang") == F.col("of")) & low).select("lang", "id")
+    chosen = chosen.withColumn("place", first).where(F.col("place") <= sample)
+    chosen = F.broadcast(chosen.select(F.col("lang").alias("of"), F.col("id").alias("key")).distinct())
+    found = known.join(chosen, (F.col("lang") == F.col("of")) & F.col("id").eqNullSafe(F.col("key")), "left_semi")
+    return found.withColumn("place", first).where(F.col("place") <= sample).select("lang", "text")  # ids can repeat
+
+
+def count_triples(examples: pa.Table) -> pa.Table:
+    """Number of triples in each slot, in the texts of one language."""
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    for texts in text_slices(examples["text"].combine_chunks()):
+        counts += np.bincount(triples(letters_only(texts)[0]), minlength=1 << SLOT_BITS)
+    return pa.table({"lang": examples["lang"][:1], "counts": pa.array([counts], pa.list_(pa.int64()))})
+
+
+def language_models(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     """Log likelihood of each slot in each language, and in none: all slots alike."""
-    names, rows = sorted(samples), []
-    for name in names:
-        counts = np.full(1 << SLOT_BITS, 0.05)
-        for texts in text_slices(pa.array(samples[name], pa.string())):
-            counts += np.bincount(triples(letters_only(texts)[0]), minlength=1 << SLOT_BITS)
-        rows.append(np.log(counts / counts.sum()))
+    counted = sorted(examples.groupBy("lang").applyInArrow(count_triples, "lang string, counts array<long>").toLocalIterator())
+    rows = [np.array(counts) + 0.05 for _, counts in counted]
+    rows = [np.log(counts / counts.sum()) for counts in rows]
     rows.append(np.full(1 << SLOT_BITS, -SLOT_BITS * np.log(2)))
-    return [*names, OTHER], np.array(rows)
+    return [*(name for name, _ in counted), OTHER], np.array(rows)
 
 
 def code_language(code: Column) -> Column:
@@ -70,18 +91,14 @@ def identify_languages(texts: DataFrame, labelled: DataFrame, sample: int = SAMP
 
     ``texts`` has ``id``, ``text``, ``declared`` (a language code), ``address`` (another one, from
     the address) and ``host``; each of them can be null, which is no evidence. ``labelled`` has
-    ``id``, ``text`` and ``lang``; at most ``sample`` texts of it, those with the smallest hashes
-    of their ids, teach the character models. Returns ``id``, ``lang`` (``other`` for text like
+    ``id``, ``text`` and ``lang``; every language in it is known, however rare, and at most
+    ``sample`` texts of each, those with the smallest hashes of their ids, teach its character
+    model. Returns ``id``, ``lang`` (``other`` for text like
     none of the languages), ``chance`` and ``accepted``: whether the text has letters, and one of
     the languages is more likely than not. Ids need not be unique.
     """
     spark = texts.sparkSession
-    samples: dict[str, list[str]] = {}
-    known = labelled.where("lang is not null and text is not null")
-    chosen = known.select("id").orderBy(F.xxhash64("id"), "id").limit(sample)
-    for lang, text in known.join(F.broadcast(chosen), "id", "left_semi").select("lang", "text").toLocalIterator():
-        samples.setdefault(lang, []).append(text)
-    names, tables = language_models(samples)
+    names, tables = language_models(example_texts(labelled, sample))
     models = spark.sparkContext.broadcast(tables)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

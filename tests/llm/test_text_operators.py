@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from tavola.llm import (
     byte_pairs, curve_shards, decontamination, languages, licenses, quality_votes,
@@ -161,6 +162,16 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert len(rows) == len(truth) and np.mean([truth[r["id"]] == r["lang"] for r in rows]) > 0.95
 
 
+def test_a_rare_language_is_known_too(spark):
+    common, rare = ["the cat sat on the mat and looked", "all of them went home in the rain"], "der kleine Hund schläft gern im Garten"
+    rows = [(k, common[k % 2], "en") for k in range(4000)] + [(k, rare, "de") for k in range(4000, 4003)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("source", F.lit("a"))
+    assert {r["doc_id"] for r in languages.in_known_language(docs).collect()} == set(range(4003))
+    evidence = languages.document_evidence(docs).withColumnRenamed("doc_id", "id")
+    found = languages.identify_languages(evidence, languages.labelled_texts(docs), 20).where("lang = 'de'")
+    assert {r["id"] for r in found.collect()} == {4000, 4001, 4002}
+
+
 def test_texts_without_letters_have_no_known_language(docs):
     kept = {r["doc_id"] for r in languages.in_known_language(docs).collect()}
     assert not kept & {0, 3, 6}
