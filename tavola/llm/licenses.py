@@ -1,21 +1,47 @@
 """Licence of every file of a source tree, from notices in the files and from licence files above.
 
-Lines that could be licence notices are compared with known notices by the cosine of their words'
-TF-IDF weights. A file without a notice of its own takes the licence of the nearest directory
+Lines, paragraphs and comment blocks that could be licence notices, and licence files as a whole,
+are compared with known notices and full licence texts by the cosine of their words' TF-IDF
+weights. How rare a word is follows from the known texts alone, so a file's result does not depend
+on the other files. A file without a notice of its own takes the licence of the nearest directory
 above it that has a licence file.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from math import log
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tavola.session import checkpointed
 
 LEAST_COSINE = 0.6
-NOTICE_WORDS = "(?i)licen[cs]e|permission is hereby|redistribution and use|redistribute it|public domain"
+NOTICE_WORDS = "(?i)licen[cs]e|permission\\W+is\\W+hereby|redistribution\\W+and\\W+use|redistribute\\W+it|public\\W+domain"
 LICENCE_FILE = "(?i)^(licen[cs]e|copying|notice)(\\.[a-z]+)?$"
-
-# Names of licences and their usual notices.
+# Comments between marks, and runs of lines that begin with one; then the marks themselves.
+COMMENTS = "(?m)/\\*[\\s\\S]*?\\*/|<!--[\\s\\S]*?-->|(?:^[ \\t]*+(?:#|//|--|;|%|\\*|dnl\\b|rem\\b|REM\\b)[^\\n]*+(?:\\n|\\z))++"
+COMMENT_MARKS = "(?m)^[ \\t]*+(?:/\\*+|<!--|#+|//+|--+|;+|%+|\\*+/?|dnl\\b|rem\\b|REM\\b)"
+BLANK_LINE = "\\n[ \\t\\r]*+\\n"
+
+GNU_HEADER = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published by "
+    "the Free Software Foundation; either version {version} of the License, or (at your option) any later version.")
+GNU_WARRANTY = (
+    " This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or "
+    "FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public License for more details. You should have received a copy of the GNU {kind}General "
+    "Public License along with this {work}")
+GNU_ENDS = (
+    ". If not, see <https://www.gnu.org/licenses/>.",
+    "; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.")
+GNU_LICENCES = [("GPL-2.0", "program", "", "2"), ("GPL-3.0", "program", "", "3"), ("LGPL-2.1", "library", "Lesser ", "2.1"), ("LGPL-3.0", "library", "Lesser ", "3")]
+SHORT_NAMES = [
+    ("Apache-2.0", "Apache License 2.0"), ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("GPL-2.0", "GPL v2 license"),
+    ("GPL-3.0", "GPL v3 license"), ("LGPL-2.1", "LGPL v2.1 license"), ("LGPL-3.0", "LGPL v3 license"), ("MIT", "MIT License"), ("MPL-2.0", "MPL 2.0 license")]
+
+# Names of licences and their usual notices; full texts are in the folder licence_texts.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
@@ -35,37 +61,62 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MIT", "SPDX-License-Identifier: MIT"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+                   "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                   "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or "
+                   "implied. See the License for the specific language governing permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+                "You can obtain one at https://mozilla.org/MPL/2.0/."),
+    *((name, f"{verb} under the {short}.") for name, short in SHORT_NAMES for verb in ("Released", "Licensed", "Distributed")),
+    *((name, (GNU_HEADER + rest).format(work=work, kind=kind, version=version))
+      for name, work, kind, version in GNU_LICENCES for rest in ("", *(GNU_WARRANTY + end for end in GNU_ENDS))),
 ]
 
 
-def term_rows(lines: DataFrame, key: str) -> DataFrame:
-    """The words of each line with their counts, as ``term`` and ``n``."""
-    words = F.regexp_extract_all(F.lower("line"), F.lit("[a-z0-9]+"), 0)
-    return lines.select(key, F.explode(words).alias("term")).groupBy(key, "term").agg(F.count("*").alias("n"))
+def known_terms() -> tuple[list[tuple[int, str, str, float]], dict[str, float]]:
+    """(number, licence, term, weight) of all known notices and texts, each of length 1, and how rare every term is in them."""
+    texts = [(path.stem, path.read_text("utf-8")) for path in sorted(Path(__file__).with_name("licence_texts").glob("*.txt"))]
+    counts = [(name, Counter(re.findall("[a-z0-9]+", text.lower()))) for name, text in NOTICES + texts]
+    having = Counter(term for _, terms in counts for term in terms)
+    rarity = {term: log(2 + len(counts) / n) for term, n in having.items()}
+    rows = []
+    for k, (name, terms) in enumerate(counts):
+        weights = {term: (1 + log(n)) * rarity[term] for term, n in terms.items()}
+        length = sum(w * w for w in weights.values()) ** 0.5
+        rows += [(k, name, term, w / length) for term, w in weights.items()]
+    return rows, rarity
 
 
-def matched_notices(lines: DataFrame) -> DataFrame:
-    """The best licence for each distinct ``line``, with its cosine; lines like none are left out.
+def matched_notices(pieces: DataFrame) -> DataFrame:
+    """The best licence for each distinct ``piece``, with its cosine; pieces like none are left out.
 
-    How rare a word is follows from ``files``, the number of files with the line.
+    A word that no known text has weighs as much as one that a single known text has.
     """
-    spark = lines.sparkSession
-    lines = lines.withColumn("key", F.sha2("line", 256))
-    terms = term_rows(lines, "key")
-    known = spark.createDataFrame([(k, name, line) for k, (name, line) in enumerate(NOTICES)], "notice int, licence string, line string")
-    rarity = terms.join(lines.select("key", "files"), "key").groupBy("term").agg(F.sum("files").alias("files"))
-    total = lines.agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
-
-    def weighed(rows: DataFrame, key: str) -> DataFrame:
-        weight = (1 + F.log("n")) * F.log(2 + total / F.coalesce("files", F.lit(1)))
-        rows = rows.join(rarity, "term", "left").select(key, "term", weight.alias("w"))
-        return rows.join(rows.groupBy(key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length")), key).select(key, "term", (F.col("w") / F.col("length")).alias("w"))
-
-    ours, theirs = weighed(terms, "key"), weighed(term_rows(known, "notice"), "notice").withColumnRenamed("w", "v")
-    cosines = ours.join(F.broadcast(theirs), "term").groupBy("key", "notice").agg(F.sum(F.col("w") * F.col("v")).alias("cosine"))
-    named = cosines.where(F.col("cosine") >= LEAST_COSINE).join(F.broadcast(known.select("notice", "licence")), "notice")
-    best = named.groupBy("key").agg(F.max(F.struct("cosine", "licence")).alias("best"))
-    return lines.join(best, "key").select("line", "best.cosine", "best.licence")
+    spark = pieces.sparkSession
+    rows, rarity = known_terms()
+    known = F.broadcast(spark.createDataFrame(rows, "notice int, licence string, term string, v double"))
+    rare = F.broadcast(spark.createDataFrame(list(rarity.items()), "term string, rarity double"))
+    pieces = pieces.withColumn("key", F.sha2("piece", 256))
+    words = F.regexp_extract_all(F.lower("piece"), F.lit("[a-z0-9]+"), 0)
+    terms = pieces.select("key", F.explode(words).alias("term")).groupBy("key", "term").agg(F.count("*").alias("n"))
+    weight = (1 + F.log("n")) * F.coalesce("rarity", F.lit(max(rarity.values())))
+    terms = terms.join(rare, "term", "left").select("key", "term", weight.alias("w"))
+    lengths = terms.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    products = terms.join(known, "term").groupBy("key", "notice", "licence").agg(F.sum(F.col("w") * F.col("v")).alias("product"))
+    cosines = products.join(lengths, "key").select("key", "licence", (F.col("product") / F.col("length")).alias("cosine"))
+    best = cosines.where(F.col("cosine") >= LEAST_COSINE).groupBy("key").agg(F.max(F.struct("cosine", "licence")).alias("best"))
+    return pieces.join(best, "key").select("piece", "best.cosine", "best.licence")
+
+
+def possible_notices(path: Column, text: Column) -> Column:
+    """The lines, paragraphs and comment blocks of a text that have words of a notice, and all of a licence file."""
+    comments = F.regexp_extract_all(text, F.lit(COMMENTS), F.lit(0))
+    bare = F.transform(F.concat(comments, F.array(text)), lambda part: F.regexp_replace(part, COMMENT_MARKS, ""))
+    paragraphs = F.flatten(F.transform(bare, lambda part: F.split(part, BLANK_LINE)))
+    whole = F.when(F.regexp_extract(path, "(?s)([^/]*)$", 1).rlike(LICENCE_FILE), F.array(text)).otherwise(F.array().cast("array<string>"))
+    pieces = F.concat(F.split(text, "[\\r\\n]+"), paragraphs, F.slice(bare, 1, F.size(comments)), whole)
+    stated = F.filter(pieces, lambda piece: piece.rlike(NOTICE_WORDS))
+    return F.array_distinct(F.transform(stated, lambda piece: F.trim(F.regexp_replace(piece, "\\s+", " "))))
 
 
 def directory(path: Column) -> Column:
@@ -84,11 +135,10 @@ def find_licences(files: DataFrame, path_column: str = "path", text_column: str
     read.
     """
     files = files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text"))
-    lines = F.filter(F.split("text", "[\\r\\n]+"), lambda line: line.rlike(NOTICE_WORDS))
-    stated = files.where(F.col("text").rlike(NOTICE_WORDS)).select("path", F.explode(F.array_distinct(F.transform(lines, F.trim))).alias("line"))
-    stated = checkpointed(stated)  # used five times below, while the texts are read once
-    matched = matched_notices(stated.groupBy("line").agg(F.count("*").alias("files")))
-    own = stated.join(matched, "line").groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("own"))
+    stated = files.where(F.col("text").rlike(NOTICE_WORDS)).select("path", F.explode(possible_notices(F.col("path"), F.col("text"))).alias("piece"))
+    stated = checkpointed(stated)  # used several times below, while the texts are read once
+    matched = matched_notices(stated.select("piece").distinct())
+    own = stated.join(matched, "piece").groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("own"))
 
     name = F.regexp_extract("path", "(?s)([^/]*)$", 1)
     above = own.where(name.rlike(LICENCE_FILE)).groupBy(directory(F.col("path")).alias("above")).agg(F.max(F.struct("own.cosine", "own.licence", F.col("path").alias("source"))).alias("found"))

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -153,6 +154,31 @@ def test_licences_are_stated_or_inherited_from_the_nearest_folder(spark):
                      "z": ("GPL-3.0", "z"), "q/r": (None, None), None: (None, None)}
 
 
+def test_wrapped_headers_and_licence_files_are_recognised_however_common(spark):
+    full = {name: (Path(licenses.__file__).with_name("licence_texts") / f"{name}.txt").read_text() for name in ("MIT", "GPL-3.0", "BSD-2-Clause")}
+    header = """Frobnicate widgets. Copyright (C) 2021 A. Writer
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+    code = "import os\nimport sys\nlicense = sys.argv[1]\nprint(os.stat(license))\n" * 5
+    files = {f"{mark}.x": "\n".join(f"{mark} {line}" for line in header.split("\n")) + "\n" + code for mark in ("#", "//", "--")}
+    files |= {"c.x": f"/*\n{header}\n*/\n{code}", "old.x": f"/*\n{header.replace('version 3', 'version 2')}\n*/\n{code}"}
+    files |= {"wrapped.x": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following\n# conditions are met:\n" + code}
+    files |= {f"{name}/LICENSE": text for name, text in full.items()} | {"none.x": code, "other.x": "Released under the Frobnicate License."}
+    wanted = dict.fromkeys(files, "GPL-3.0") | {name + "/LICENSE": name for name in full} | {"old.x": "GPL-2.0", "wrapped.x": "BSD-3-Clause", "none.x": None, "other.x": None}
+    many = [(f"{k}/LICENSE", full["MIT"].replace("<copyright holders>", f"writer {k}")) for k in range(300)]
+    found = {r["path"]: r for r in licenses.find_licences(spark.createDataFrame([*files.items(), *many], "path string, text string")).collect()}
+    assert {path: found[path]["licence"] for path in files} == wanted
+    assert all(found[path]["licence"] == "MIT" and found[path]["cosine"] > 0.9 for path, _ in many)
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     learned, held_out = docs.where("doc_id % 2 = 0").withColumnRenamed("doc_id", "id"), docs.where("doc_id % 2 = 1")
