@@ -5,7 +5,8 @@ rule decides. For other URLs, two character models give their likelihoods, one l
 allowed URLs and one from all blocked ones. A character is predicted from up to four before it,
 each longer context falling back on the next shorter one. The mean difference of the log
 likelihoods per character is compared with the value that best tells allowed from blocked URLs,
-each scored as if it had not been learned from.
+each scored as if it had not been learned from. The counts of all character sequences stay
+distributed; each batch of URLs is joined to those that it needs.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tavola.llm.tables import read
-from tavola.llm.words import Texts, mixed, text_slices
+from tavola.llm.words import Texts, text_slices
 from tavola.session import checkpoint_root
 
 RULES = {
@@ -28,14 +30,15 @@ RULES = {
     "com/de/": "block",
 }
 ORDERS = 5
-SLOT_BITS = 16
+# URLs of a batch, as a power of two.
+BATCH_BITS = 14
 FALLBACK = 4.0
 STEPS = 1000
 
 
 def events(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every character and the end of each text: the text, and for each order the slots of
-    the context with and without the character."""
+    """For every character and the end of each text: the text, and for each order the codes of
+    the context with and without the character. A code holds the characters themselves."""
     sizes = np.diff(texts.offsets)
     row = np.repeat(np.arange(len(sizes)), sizes + ORDERS)
     data = np.zeros(len(row) + 1, np.uint64)
@@ -45,40 +48,60 @@ def events(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     owner = np.searchsorted(starts, at, "right") - 1
     ended = at - starts[owner] <= sizes[owner]
     at, owner = at[ended], owner[ended]
-    slots, gram, context = [], data[at], np.zeros(len(at), np.uint64)
+    codes, gram, context = [], data[at], np.zeros(len(at), np.uint64)
     for order in range(1, ORDERS + 1):
         for kind, code in enumerate((gram, context)):
-            hashes = mixed(code + np.uint64((2 * order + kind) << 48)) >> np.uint64(64 - SLOT_BITS)
-            slots.append(hashes.astype(np.int64) + ((2 * (order - 1) + kind) << SLOT_BITS))
+            codes.append((code + np.uint64((2 * order + kind) << 48)).astype(np.int64))
         before = data[at - order] << np.uint64(8 * order)
         gram, context = gram + before, context + before
-    return owner, np.stack(slots[::2]), np.stack(slots[1::2]), sizes + 1
-
-
-def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(label, url) to (slot, label, number of events), added up for the task."""
-    totals = np.zeros((2, 2 * ORDERS << SLOT_BITS), np.int64)
-    for batch in batches:
-        labels = batch.column(0).to_numpy()
-        for texts in text_slices(batch.column(1)):
-            owner, grams, contexts, _ = events(texts)
-            for label in (0, 1):
-                chosen = labels[texts.first + owner] == label
-                for slots in (*grams, *contexts):
-                    totals[label] += np.bincount(slots[chosen], minlength=totals.shape[1])
-    label, slot = np.nonzero(totals)
-    yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(label), pa.array(totals[label, slot])], ["slot", "label", "n"])
+    return owner, np.stack(codes[::2]), np.stack(codes[1::2]), sizes + 1
+
+
+def count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(batch, label, url) to (batch, code, its number in blocked and in allowed URLs), for every code in a part of a batch."""
+    for rows in batches:
+        numbers = rows.column(0).to_numpy()
+        bounds = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
+        for first, last in zip(bounds[:-1], bounds[1:]):
+            part = rows.slice(first, last - first)
+            labels = part.column(1).to_numpy()
+            for texts in text_slices(part.column(2)):
+                owner, grams, contexts, _ = events(texts)
+                own = labels[texts.first + owner]
+                for codes in (*grams, *contexts):
+                    found, at = np.unique(codes, return_inverse=True)
+                    counts = [pa.array(np.bincount(at[own == label], minlength=len(found))) for label in (0, 1)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), numbers[first])), pa.array(found), *counts], ["batch", "code", "blocked", "allowed"])
 
 
 def likelihoods(counts: np.ndarray, grams: np.ndarray, contexts: np.ndarray, without: np.ndarray) -> np.ndarray:
     """Log likelihood of each event, as if ``without`` fewer like it had been counted."""
     chance = np.full(grams.shape[1], 1 / 256)
     for gram, context in zip(grams, contexts):
-        seen, all_ = (np.maximum(counts[slots] - without, 0) for slots in (gram, context))
+        seen, all_ = (np.maximum(counts[places] - without, 0) for places in (gram, context))
         chance = (np.minimum(seen, all_) + FALLBACK * chance) / (all_ + FALLBACK)
     return np.log(chance)
 
 
+def score_batch(urls: pa.Table, counted: pa.Table) -> pa.Table:
+    """The URLs of a batch with their scores, from the counts of their codes in all URLs."""
+    counted = counted.sort_by("code")
+    codes = np.append(counted["code"].to_numpy(), np.iinfo(np.int64).max)
+    blocked, allowed = (np.append(counted[name].to_numpy(), 0) for name in ("blocked", "allowed"))
+    labels, scores = urls["label"].to_numpy(), [np.zeros(0)]
+
+    def places(wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(codes, wanted)
+        return np.where(codes[at] == wanted, at, len(codes) - 1)  # codes of no ruled URL are left out
+
+    for texts in text_slices(pc.cast(urls["url"], pa.string()).combine_chunks()):
+        owner, grams, contexts, sizes = events(texts)
+        own, grams, contexts = labels[texts.first + owner], places(grams), places(contexts)
+        better = likelihoods(allowed, grams, contexts, own == 1) - likelihoods(blocked, grams, contexts, own == 0)
+        scores.append(np.bincount(owner, better, len(sizes)) / sizes)
+    return urls.select(["id", "host", "path", "rule", "ruled"]).append_column("score", pa.array(np.concatenate(scores)))
+
+
 def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest rule that fits, or null."""
     fitting = []
@@ -96,7 +119,6 @@ def filter_urls(pages: DataFrame, id_column: str = "page_id", url_column: str =
     of log likelihoods per character; higher is more like allowed URLs) and ``verdict`` for every
     row. Null counts as an empty URL, and one without ``://`` has neither host nor path. Where
     the rules allow no URL or block none, all scores are 0 and what no rule decides is allowed.
-    Counts are kept in a fixed number of slots, whatever the number of URLs.
     """
     spark = pages.sparkSession
     checkpoint_root(spark)
@@ -109,28 +131,17 @@ def filter_urls(pages: DataFrame, id_column: str = "page_id", url_column: str =
     ruled = F.element_at(verdicts, F.col("rule")) if rules else F.lit(None).cast("string")
     pages = pages.withColumn("ruled", ruled).withColumn("label", F.coalesce((F.col("ruled") == "allow").cast("int"), F.lit(-1)))
 
-    counted = pages.where("label >= 0").select("label", "url").mapInArrow(count_slots, "slot long, label long, n long").groupBy("slot", "label").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((2, 2 * ORDERS << SLOT_BITS))
-    counts[counted["label"].to_numpy(), counted["slot"].to_numpy()] = counted["n"].to_numpy()
-    models = spark.sparkContext.broadcast(counts)
-    learned = bool(counts.any(1).all())
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels = batch.column(5).to_numpy()
-            for texts in text_slices(batch.column(1)):
-                n = len(texts.offsets) - 1
-                scores = np.zeros(n)
-                if learned:
-                    owner, grams, contexts, sizes = events(texts)
-                    own = labels[texts.first + owner]
-                    better = likelihoods(models.value[1], grams, contexts, own == 1) - likelihoods(models.value[0], grams, contexts, own == 0)
-                    scores = np.bincount(owner, better, n) / sizes
-                kept = batch.slice(texts.first, n)
-                yield pa.RecordBatch.from_arrays([*(kept.column(k) for k in (0, 2, 3, 4, 6)), pa.array(scores)], ["id", "host", "path", "rule", "ruled", "score"])
-
-    scored = pages.select("id", "url", "host", "path", "rule", "label", "ruled").mapInArrow(
-        score, "id long, host string, path string, rule string, ruled string, score double").checkpoint()
+    pages = pages.withColumn("batch", F.shiftright(F.monotonically_increasing_id(), BATCH_BITS)).checkpoint()
+
+    labels = {r["label"] for r in pages.select("label").distinct().collect()}
+    if {0, 1} <= labels:
+        parts = pages.select("batch", "label", "url").mapInArrow(count_codes, "batch long, code long, blocked long, allowed long")
+        same = Window.partitionBy("code")
+        counted = parts.select("batch", "code", *(F.sum(name).over(same).alias(name) for name in ("blocked", "allowed"))).where("blocked + allowed > 0")
+        scored = pages.groupBy("batch").cogroup(counted.groupBy("batch")).applyInArrow(
+            score_batch, "id long, host string, path string, rule string, ruled string, score double").checkpoint()
+    else:
+        scored = pages.select("id", "host", "path", "rule", "ruled", F.lit(0.0).alias("score"))
     return scored.withColumn("verdict", F.coalesce("ruled", F.when(F.col("score") >= best_limit(scored), "allow").otherwise("block"))).drop("ruled")
 
 

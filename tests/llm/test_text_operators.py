@@ -146,6 +146,18 @@ def test_rules_decide_urls_by_the_longest_fit(spark):
     assert rows[3]["path"] == "/es/1" and {r["verdict"] for r in rows.values()} <= {"allow", "block"}
 
 
+def test_urls_without_a_rule_are_told_apart_by_many_words(spark):
+    chosen = np.random.default_rng(5)
+    letters = chosen.integers(97, 123, (2, 20000, 8), np.uint8)
+    vocabulary = [[bytes(word).decode() for word in side] for side in letters]
+    starts = [("http://a.org/", "http://a.com/de/"), ("http://a.net/", "http://a.net/")]
+    urls = [(k, start[side] + "/".join(vocabulary[side][x] for x in chosen.integers(0, 20000, 3)), side)
+            for k, (start, side) in enumerate((start, side) for start, n in zip(starts, (20000, 500)) for side in (0, 1) for _ in range(n))]
+    rows = url_filter.filter_urls(spark.createDataFrame(urls, "page_id long, url string, side int")).where("rule is null").collect()
+    scores = [np.array([r["score"] for r in rows if urls[r["id"]][2] == side]) for side in (0, 1)]
+    assert [len(x) for x in scores] == [500, 500] and (scores[0][:, None] > scores[1]).mean() > 0.98
+
+
 def test_licences_are_stated_or_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "text"), ("a/b/LICENSE", "intro\nLicensed under CC BY-NC 4.0.\n"), ("a/b/c/y", None),
              ("z", "This work is licensed under the GNU General Public License, version 3."), ("q/r", "a license to park"), (None, "")]
