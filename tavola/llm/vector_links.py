@@ -4,13 +4,16 @@ A sample of the vectors are pivots, and each vector belongs to the shards of its
 shards overlap. Each shard links its vectors to near ones, of which pruning leaves those that no
 other neighbour leads to. The lists that a vector has in several shards are united. Every vector
 then searches its shards: greedily from the medoid, and from what is near enough on through
-neighbours that are. Links are checked in double precision. A sample of vectors is compared with
-all others to measure the share of links found; if it is too low, the overlap is widened.
+neighbours that are. Links are checked in double precision. Samples of vectors are compared with
+all others, until they have links enough to measure the share found; if it is too low, the overlap
+is widened. Where links are too rare for that, the widest overlap is taken. If even that misses
+links, all vectors are compared with all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +29,9 @@ COSINE = 0.9
 SHARD_VECTORS = 1500
 MOST_PIVOTS = 4096
 OVERLAPS = (3, 6, 12)
-AUDITED, LEAST_RECALL = 512, 0.97
+# Vectors compared with all others at first and at most, and the links that must be among theirs.
+AUDITED, MOST_AUDITED, LEAST_LINKS = 512, 8192, 200
+LEAST_RECALL = 0.97
 POOL, DEGREE, SPREAD = 64, 24, 1.2
 BEAM, SLACK = 24, 0.1
 QUERIES_AT_ONCE = 512
@@ -191,23 +196,48 @@ def exact_links(vectors: DataFrame, queries: list, cosine: float) -> DataFrame:
     return vectors.select("id", "vector").mapInArrow(compare, "a long, b long").distinct()
 
 
+def audited_links(vectors: DataFrame, cosine: float) -> tuple[DataFrame, int]:
+    """All links of a sample of vectors, which grows until it has enough of them, and their number."""
+    queries = vectors.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(MOST_AUDITED).collect()
+    truth, first, last = None, 0, AUDITED
+    while True:
+        found = exact_links(vectors, queries[first:last], cosine)
+        truth = (found if truth is None else truth.unionByName(found).distinct()).checkpoint()
+        n = truth.count()
+        if n >= LEAST_LINKS or last >= len(queries):
+            return truth, n
+        first, last = last, 4 * last
+
+
+def all_links(vectors: DataFrame, n: int, cosine: float) -> DataFrame:
+    """All links of n vectors, by comparing each with every other."""
+    blocks = -(-n // MOST_AUDITED)
+    block = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(blocks))
+    found = [exact_links(vectors, vectors.where(block == k).collect(), cosine).checkpoint() for k in range(blocks)]
+    return reduce(DataFrame.unionByName, found).distinct().checkpoint()
+
+
 def find_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Links ``a`` < ``b`` between distinct unit vectors (``id``, ``vector``), searched with more
-    and more overlap until the audited share of links is reached."""
+    and more overlap until the audited share of links is reached, and else by comparing all."""
     n = vectors.count()
     by_hash = vectors.orderBy(F.xxhash64("id"), "id")
     if n < 2:
         return vectors.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    truth, known = audited_links(vectors, cosine)
+    if n <= MOST_AUDITED and known < LEAST_LINKS:
+        return truth  # every vector was compared
     pivots = matrix([x["vector"] for x in by_hash.limit(min(MOST_PIVOTS, -(-n // SHARD_VECTORS))).collect()])
-    truth = exact_links(vectors, vectors.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(AUDITED).collect(), cosine).checkpoint()
-    for overlap in OVERLAPS:
+    for overlap in OVERLAPS if known >= LEAST_LINKS else OVERLAPS[-1:]:
         placed = shards(vectors, pivots, overlap).checkpoint()
         lists = placed.groupBy("shard").applyInPandas(neighbour_lists, "id long, near array<long>")
         united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
         links = placed.join(united, "id", "left").groupBy("shard").applyInPandas(searched_shard(cosine), "a long, b long").distinct().checkpoint()
-        if overlap >= len(pivots) or truth.join(links, ["a", "b"], "left_anti").count() <= (1 - LEAST_RECALL) * truth.count():
+        if truth.join(links, ["a", "b"], "left_anti").count() <= (1 - LEAST_RECALL) * known:
+            return links
+        if overlap >= len(pivots):
             break
-    return links
+    return all_links(vectors, n, cosine)
 
 
 def link_near_vectors(table: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", cosine: float = COSINE) -> DataFrame:

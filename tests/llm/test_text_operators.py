@@ -138,6 +138,22 @@ def test_vector_links_equal_a_comparison_of_all_pairs(spark):
     assert all(found[k] <= linked[k] for k in range(302)) and sum(found.values()) >= 0.9 * linked.sum()
 
 
+def test_rare_vector_links_are_found(spark, monkeypatch):
+    chosen = np.random.default_rng(8)
+    vectors = chosen.normal(size=(3000, 32))
+    vectors[:12] = vectors[12:24] + 0.4 * chosen.normal(size=(12, 32))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = {(a, b) for a, b in np.argwhere(unit @ unit.T >= 0.9).tolist() if a < b}
+    table = spark.createDataFrame(list(enumerate(unit.tolist())), "id long, vector array<double>")
+    table = table.mapInArrow(vector_links.unit_vectors, "id long, dimensions int, vector binary").checkpoint()
+    # Small shards and one pivot for each vector lose links that a small sample does not show.
+    for name, value in {"SHARD_VECTORS": 20, "OVERLAPS": (1,), "AUDITED": 16}.items():
+        monkeypatch.setattr(vector_links, name, value)
+    assert len(linked) > 5 and {tuple(r) for r in vector_links.find_links(table).collect()} == linked
+    monkeypatch.setattr(vector_links, "MOST_AUDITED", 2500)
+    assert {tuple(r) for r in vector_links.find_links(table).collect()} == linked
+
+
 def test_rules_decide_urls_by_the_longest_fit(spark):
     urls = [None, "", "no scheme", "http://A.Example.org/es/1?x", "https://example.org/en/12", "https://example.org/en/2#y", "http://x.com/fr/a", "http://x.com/de/a", "ftp://x.net", "http://org", "http://b.net?u=://z.org/"]
     rows = {r["id"]: r for r in url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
