@@ -35,6 +35,8 @@ LEAST_RECALL = 0.97
 POOL, DEGREE, SPREAD = 64, 24, 1.2
 BEAM, SLACK = 24, 0.1
 QUERIES_AT_ONCE = 512
+# So few vectors of a length are compared in one go.
+FEW_VECTORS = 256
 
 
 def unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,22 +242,36 @@ def find_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     return all_links(vectors, n, cosine)
 
 
+def compared(cosine: float):
+    """All links between a few vectors, each from the smaller id to the larger."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, vectors = rows["id"].to_numpy(), matrix(rows["vector"])
+        a, b = np.nonzero((vectors @ vectors.T >= cosine) & (ids[:, None] < ids))
+        return pd.DataFrame({"a": ids[a], "b": ids[b]})
+    return compare
+
+
+def links_within_lengths(vectors: DataFrame, cosine: float) -> DataFrame:
+    """Links between vectors of the same length (``dimensions``), for every length."""
+    common = [r["dimensions"] for r in vectors.groupBy("dimensions").count().where(F.col("count") > FEW_VECTORS).collect()]
+    few = vectors.where(~F.col("dimensions").isin(common)).groupBy("dimensions").applyInPandas(compared(cosine), "a long, b long").checkpoint()
+    return reduce(DataFrame.unionByName, [find_links(vectors.where(F.col("dimensions") == length), cosine) for length in common], few)
+
+
 def link_near_vectors(table: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", cosine: float = COSINE) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine``, and group what is linked.
 
     Returns ``id``, ``n_links`` (other vectors linked directly) and ``component_id`` (the smallest
-    id reachable by links) for every row. Equal vectors are searched for once. Vectors that are
-    null, empty or zero, hold a null or a value that is not finite, or have another length than
-    most link with nothing. Other columns are not read. Ids must be unique integers.
+    id reachable by links) for every row. Equal vectors are searched for once. Only vectors
+    of the same length can link, and those that are null, empty or zero, or hold a null or a value
+    that is not finite, link with nothing. Other columns are not read. Ids must be unique integers.
     """
     checkpoint_root(table.sparkSession)
     table = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     usable = table.mapInArrow(unit_vectors, "id long, dimensions int, vector binary").checkpoint()
-    length = usable.groupBy("dimensions").count().orderBy(F.desc("count"), F.desc("dimensions")).first()
-    usable = usable.where(F.col("dimensions") == (length["dimensions"] if length else 0))
-    distinct = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    distinct = usable.groupBy("dimensions", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
 
-    links = find_links(distinct, cosine)
+    links = links_within_lengths(distinct, cosine)
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     copies = distinct.select(F.col("id").alias("b"), "copies")
     counts = both.join(copies, "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("linked"))

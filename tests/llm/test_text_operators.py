@@ -154,6 +154,14 @@ def test_rare_vector_links_are_found(spark, monkeypatch):
     assert {tuple(r) for r in vector_links.find_links(table).collect()} == linked
 
 
+def test_vectors_of_every_length_link_within_it(spark):
+    chosen = np.random.default_rng(9)
+    vectors = [x for size, n in ((8, 400), (12, 300), (5, 6)) for x in np.repeat(chosen.normal(size=(n // 2, size)), 2, axis=0).tolist()]
+    vectors[1::2] = [[1.01 * x + 0.001 for x in vector] for vector in vectors[1::2]]
+    rows = vector_links.link_near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    assert len(rows) == 706 and all(r["n_links"] >= 1 for r in rows)
+
+
 def test_rules_decide_urls_by_the_longest_fit(spark):
     urls = [None, "", "no scheme", "http://A.Example.org/es/1?x", "https://example.org/en/12", "https://example.org/en/2#y", "http://x.com/fr/a", "http://x.com/de/a", "ftp://x.net", "http://org", "http://b.net?u=://z.org/"]
     rows = {r["id"]: r for r in url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
