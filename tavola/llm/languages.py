@@ -193,6 +193,9 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """Keep the documents in one of the languages of the others."""
+    """Keep the documents in one of the languages of the others.
+
+    Documents whose ``doc_id`` is null are rejected, whatever their text: nothing could refer to them.
+    """
     found = identify_languages(document_evidence(docs).withColumnRenamed("doc_id", "id"), labelled_texts(docs))
     return docs.join(found.where("accepted").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")

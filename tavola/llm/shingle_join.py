@@ -163,6 +163,9 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones, and all columns."""
+    """Keep the document with the smallest id of each group of similar ones, and all columns.
+
+    Documents whose ``doc_id`` is null are rejected, whatever their text: nothing could refer to them.
+    """
     kept = similar_documents(docs).where("id = component_id").select(F.col("id").alias("doc_id"))
     return docs.join(kept, "doc_id", "left_semi")

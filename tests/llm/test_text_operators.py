@@ -234,6 +234,13 @@ def test_a_rare_language_is_known_too(spark):
     assert {r["id"] for r in found.collect()} == {4000, 4001, 4002}
 
 
+def test_documents_without_an_id_are_rejected(spark):
+    rows = [(k, f"{' '.join(words(k or 9, 30))} the cat sat on the mat", "en", "a") for k in (1, 2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for keep in (languages.in_known_language, shingle_join.one_of_each_group):
+        assert {r["doc_id"] for r in keep(docs).collect()} == {1, 2}
+
+
 def test_texts_without_letters_have_no_known_language(docs):
     kept = {r["doc_id"] for r in languages.in_known_language(docs).collect()}
     assert not kept & {0, 3, 6}
