@@ -16,6 +16,9 @@ from tavola.sources import SCHEMAS, read_table
 from tavola.sources.outputs import ReportRun
 from tavola.sources.tables import table_path
 
+# Drop-off scans are left to the delivery-time report, which sets aside those that match no order.
+CHECKED = {name: schema for name, schema in SCHEMAS.items() if name != "dropoffs"}
+
 # (table, column): the table whose column of the same name must hold the value.
 REFERENCES = {
     ("purchases", "product_id"): "menu",
@@ -53,16 +56,16 @@ def value_counts(table: DataFrame, name: str) -> DataFrame:
 def run_source_check(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the report per column, the values without a match and the rows that hold them (as JSON,
     with the column at fault) as one committed run under ``target``; return the report."""
-    for name in SCHEMAS:
+    for name in CHECKED:
         check_columns(spark, source, name)
-    tables = {name: read_table(spark, source, name) for name in SCHEMAS}
+    tables = {name: read_table(spark, source, name) for name in CHECKED}
     run = ReportRun(spark, target)
     run.write(functools.reduce(DataFrame.unionByName, [value_counts(t, n) for n, t in tables.items()]),
               "value_counts")
     counts = run.read("value_counts")
 
     columns = spark.createDataFrame(
-        [(t, f.name, REFERENCES.get((t, f.name))) for t, schema in SCHEMAS.items() for f in schema],
+        [(t, f.name, REFERENCES.get((t, f.name))) for t, schema in CHECKED.items() for f in schema],
         "table_name string, column_name string, refers_to string")
     known = counts.select(F.col("table_name").alias("refers_to"), "column_name", "value")
     run.write(counts.filter("value IS NOT NULL").join(columns.filter("refers_to IS NOT NULL"),
@@ -109,4 +112,4 @@ def _column_sql(table: str, column: str) -> str:
 
 
 SOURCE_CHECK_JOB_SQL = "\nUNION ALL ".join(
-    _column_sql(t, f.name) for t, schema in SCHEMAS.items() for f in schema)
+    _column_sql(t, f.name) for t, schema in CHECKED.items() for f in schema)

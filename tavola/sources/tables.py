@@ -72,6 +72,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("duration", T.StringType()),
         T.StructField("cancellation", T.StringType()),
     ]),
+    "dropoffs": T.StructType([
+        T.StructField("order_id", T.LongType()),
+        T.StructField("dropped_at", T.TimestampNTZType()),
+    ]),
     "runners": T.StructType([
         T.StructField("runner_id", T.LongType()),
         T.StructField("registration_date", T.DateType()),
