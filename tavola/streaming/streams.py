@@ -36,6 +36,9 @@ def keyed_sink(table: KeyedTable):
         done = table.last_batch()
         if done is None or batch_id > done:
             table.merge(batch_id, changed, replace_rows(table.keys))
+        else:
+            # Merged before a stop; the stream's state still has to take in the rows.
+            changed.write.format("noop").mode("overwrite").save()
     return merge
 
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tavola.plans.upserts import (
     merge_deliveries, run_upsert_deliveries, run_upsert_monthly_revenue,
@@ -55,6 +56,24 @@ def test_upsert_replaces_and_inserts(spark, tmp_path):
                                (4, 2, True, 7.5)]
 
 
+def test_stream_goes_on_after_a_stop_behind_the_merge(spark, tmp_path, monkeypatch):
+    source, target = str(tmp_path / "in"), str(tmp_path / "out")
+    write_part(source, "runner_orders", 0, FIRST, RUNNER_SCHEMA)
+    merge = KeyedTable.merge
+
+    def stop_after(self, *args):
+        merge(self, *args)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(KeyedTable, "merge", stop_after)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run_runner_outcomes(spark, source, target)
+    monkeypatch.undo()
+    write_part(source, "runner_orders", 1, SECOND, RUNNER_SCHEMA)
+    out = run_runner_outcomes(spark, source, target).collect()
+    assert {r.runner_id: r.total_orders for r in out} == {1: 3, 2: 2}
+
+
 def test_merging_a_batch_twice_changes_nothing(spark):
     batch = spark.createDataFrame([(1, 1, True), (2, 2, False)],
                                   "order_id long, runner_id long, delivered boolean")
