@@ -22,6 +22,9 @@ INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[list(SEPARATORS)] = False
+# Terms of an index: longest runs of ASCII letters and digits, or of letters alone, and all other scripts.
+IS_TERM = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
+IS_LETTER = np.array([b > 127 or chr(b).isalpha() for b in range(256)])
 BYTE_VALUE = np.where(IS_WORD, np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64), 0).astype(np.uint64)
 LOWER_VALUE = BYTE_VALUE.copy()
 LOWER_VALUE[65:91] = BYTE_VALUE[97:123]
@@ -78,11 +81,12 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
         first = last
 
 
-def find_words(texts: Texts, lower: bool = False) -> Words:
-    """Find and hash the words; with ``lower``, A to Z count as a to z."""
+def find_words(texts: Texts, lower: bool = False, letters: np.ndarray = IS_WORD) -> Words:
+    """Find and hash the words; with ``lower``, A to Z count as a to z. ``letters`` tells for every byte
+    whether it belongs to a word."""
     data, offsets = texts.data, texts.offsets
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = IS_WORD[data]
+    inside[1:-1] = letters[data]
     opens, closes = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
@@ -91,7 +95,7 @@ def find_words(texts: Texts, lower: bool = False) -> Words:
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     hashes = np.zeros(0, np.uint64)
     if len(starts):
-        values = (LOWER_VALUE if lower else BYTE_VALUE)[data]
+        values = ((LOWER_VALUE if lower else BYTE_VALUE) * letters)[data]
         values *= powers(BASE, len(data))
         hashes = mixed(np.add.reduceat(values, starts) * powers(INVERSE, len(data))[starts])
     return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
