@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tavola.llm.tables import read
+from tavola.llm.tables import packed_columns, quoted, read, unpacked_columns
 from tavola.llm.words import BASE, INVERSE, Texts, mixed, powers, ranges, text_slices
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -283,6 +283,12 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Null counts as an empty text. Other columns are not read. The vocabulary file is read once,
     where the job is started.
     """
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    return encoded(texts, tokenizer)
+
+
+def encoded(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Encode ``text`` and carry ``id``, of any type, along."""
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,7 +301,8 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                 rows = batch.column(0).slice(texts.first, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays([rows, packed(ids, bounds), packed(ends, bounds)], ["id", "ids", "ends"])
 
-    return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(encode, "id long, ids binary, ends binary")
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.select("id", "text").mapInArrow(encode, f"id {kind}, ids binary, ends binary")
 
 
 def decode_texts(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -329,7 +336,14 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
-    """Add the token ids and their number to the documents."""
-    encoded = docs.withColumnRenamed("text", "content")
-    encoded = encode_texts(encoded, text_column="content").select(F.col("id").alias("doc_id"), F.col("ids").alias("token_ids"), (F.length("ids") / 4).cast("long").alias("n_tokens"))
-    return docs.drop("text", "token_ids", "n_tokens").join(encoded, "doc_id")
+    """The documents with ``token_ids`` and their number, ``n_tokens``, in place of the text.
+
+    All other columns stay as they are, whatever their names, and so do repeated rows and rows without an id.
+    A null or empty text has no tokens.
+    """
+    kept = docs.drop("token_ids", "n_tokens")
+    found = encoded(kept.select(packed_columns(kept, "text").alias("id"), "text"))
+    names = kept.drop("text").columns
+    return found.select(*unpacked_columns(kept, "id"), F.col("ids").alias("token_ids"),
+                        (F.length("ids") / 4).cast("long").alias("n_tokens")).select(
+        *map(quoted, names), "token_ids", "n_tokens")

@@ -1,9 +1,10 @@
 """Search for benchmark items in whole documents, small edits included.
 
-An edit destroys at most ten of an item's ten-character grams, so a passage within the item's
+An edit destroys at most eight of an item's eight-byte grams, so a passage within the item's
 budget of edits shares a known number of them with it, and all lie within a narrow band of
 diagonals (offset in the text minus offset in the item). Grams are counted in overlapping bands;
-those that reach the number are aligned with the item inside the band. Letter case of A to Z and
+those that reach the number are aligned with the item inside the band. Grams that many items have, such as
+those of a common opening, are left out of the count as long as the others can decide. Letter case of A to Z and
 the kind and length of white space make no difference.
 """
 
@@ -19,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tavola.llm.tables import read
 from tavola.llm.words import IS_WORD, Texts, mixed, ranges, text_slices
 
-GRAM = 10
+GRAM = 8
+SHORT = 10
 EDIT_PERCENT = 8
 BLOCK_BYTES = 2_000_000
 FILTER_BITS = 20
 ALIGNED_AT_ONCE = 64
+# A gram is common when it occurs more often than this in a block of the benchmark.
+COMMON_GRAM = 32
 
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[65:91] += 32
@@ -41,12 +45,9 @@ def plain(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the ten bytes from each position on."""
+    """Hash of the eight bytes from each position on."""
     n = len(data) - GRAM + 1
-    if n < 1:
-        return np.zeros(0, np.uint64)
-    eight = np.ndarray(n + GRAM - 8, "<u8", np.ascontiguousarray(data), strides=(1,))
-    return mixed(eight[:n] * np.uint64(0x9E3779B97F4A7C15) + eight[GRAM - 8 :])
+    return mixed(np.ndarray(n, "<u8", np.ascontiguousarray(data), strides=(1,)).copy()) if n > 0 else np.zeros(0, np.uint64)
 
 
 class Items:
@@ -56,17 +57,47 @@ class Items:
         cleaned = [" ".join(text.split()) for text in texts]
         data, bounds, _ = plain(next(text_slices(pa.array(cleaned, pa.string()), 1 << 40)))
         self.ids, self.data, self.starts, self.sizes = np.array(ids, np.int64), data, bounds[:-1], np.diff(bounds)
-        self.budgets = np.minimum(self.sizes * EDIT_PERCENT // 100, np.maximum(self.sizes - GRAM, 0) // GRAM)
-        counts = np.maximum(self.sizes - GRAM + 1, 0)
+        self.budgets = np.minimum(self.sizes * EDIT_PERCENT // 100, np.maximum(self.sizes - SHORT, 0) // SHORT)
+        counts = np.where(self.sizes < SHORT, 0, self.sizes - GRAM + 1)
         self.least = counts - GRAM * self.budgets
         at = ranges(self.starts, counts)
-        hashes = gram_hashes(data)[at]
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.item = np.repeat(np.arange(len(ids)), counts)[order]
+        hashes, item = gram_hashes(data)[at], np.repeat(np.arange(len(ids)), counts)
+        used = np.flatnonzero(~self.spare(hashes, item))
+        order = used[np.argsort(hashes[used])]
+        self.hashes, self.item = hashes[order], item[order]
         self.offset = (at - np.repeat(self.starts, counts))[order]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
-        self.filter[hashes >> np.uint64(64 - FILTER_BITS)] = True
+        self.filter[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
+
+    def spare(self, hashes: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Which grams need no look-up: the most common ones of each item, of which a match has to share at least
+        one other gram all the same. Lowers the number of grams that matches share accordingly."""
+        _, gram, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        often = counts[gram]
+        order = np.lexsort((-often, item))
+        rank = np.empty(len(item), np.int64)
+        rank[order] = np.arange(len(item)) - np.searchsorted(item, item[order])
+        spare = (often > COMMON_GRAM) & (rank < self.least[item] - 1)
+        self.least = self.least - np.bincount(item[spare], minlength=len(self.least))
+        return spare
+
+    def short_matches(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, item and last byte of items too short for grams, where they stand as whole words."""
+        blank = np.concatenate([[True], data == 32, [True]])
+        edges = np.zeros(len(data) + 1, bool)
+        edges[bounds] = True
+        starts = np.flatnonzero((blank[:-1] | edges) & ~blank[1:])
+        found = []
+        for size in np.unique(self.sizes[(self.sizes > 0) & (self.sizes < SHORT)]).tolist():
+            at = starts[starts + size <= len(data)]
+            at = at[blank[at + size + 1] | edges[at + size]]
+            text = np.searchsorted(bounds, at, "right") - 1
+            at, text = at[at + size <= bounds[text + 1]], text[at + size <= bounds[text + 1]]
+            here = data[at[:, None] + np.arange(size)]
+            for item in np.flatnonzero(self.sizes == size):
+                same = (here == self.data[self.starts[item] : self.starts[item] + size]).all(1)
+                found.append((text[same], np.full(same.sum(), item), at[same] + size - 1))
+        return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
     def regions(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, item and first diagonal of each band with enough common grams."""
@@ -106,6 +137,9 @@ class Items:
     def search(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Text, item, edits and last byte of what is within an item's budget."""
         data, bounds, places = plain(texts)
+        row, item, ends = self.short_matches(data, bounds)
+        if len(row):
+            yield row, self.ids[item], np.zeros(len(row), np.int64), places[ends] + 1 - texts.offsets[row]
         text, item, diagonal = self.regions(data, bounds)
         for first in range(0, len(text), ALIGNED_AT_ONCE):
             part = slice(first, first + ALIGNED_AT_ONCE)
@@ -136,7 +170,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
     Returns ``id``, ``item_id``, ``edits`` (fewest in one occurrence) and ``end_byte`` (where an
     occurrence with so few edits ends in the UTF-8 text), one row for each document and item.
     Items may differ by ``EDIT_PERCENT`` percent of their characters, but items under 20
-    characters only match as they are, and under 10 not at all. Null texts hold nothing. The
+    bytes only match as they are, and under 10 only as whole words. Null texts and items hold nothing. The
     benchmark is searched for in blocks of bounded size, each in one pass over the documents.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -169,5 +203,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null texts hold none. Repeated rows are each judged. Rows without a ``doc_id`` stay, as nothing found can
+    refer to them.
+    """
     return docs.join(find_benchmark_items(docs, benchmark).select(F.col("id").alias("doc_id")), "doc_id", "left_anti")

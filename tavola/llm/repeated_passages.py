@@ -9,14 +9,14 @@ whose name occurs in one document alone can't be repeated; the rest are counted
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tavola.llm.tables import read
+from tavola.llm.tables import one_row_per_id, packed_columns, read, unpacked_columns
 from tavola.llm.words import find_words, mixed, text_slices, window_hashes, windows_inside
 from tavola.session import checkpoint_root
 
@@ -118,16 +118,16 @@ def intervals(starts: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW_WORDS,
-                             other_columns: Sequence[str] = ()) -> DataFrame:
+                             rest: Column | None = None) -> DataFrame:
     """Cut from each text the passages that an earlier document holds too.
 
     Returns ``id``, ``text`` (what is left, with its own white space), ``n_words``, ``n_removed``
-    and ``rest`` (a struct of the given other columns) for every row with an id. Null counts as an
+    and ``rest`` (a column to carry along, else null) for every row with an id. Null counts as an
     empty text, and texts shorter than a window stay whole. Ids must be unique integers.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.where(F.col(id_column).isNotNull())
-    rest = docs.select(F.col(id_column).cast("long").alias("id"), F.struct(*other_columns, F.lit(None).cast("boolean").alias("_")).alias("rest"))
+    rest = docs.select(F.col(id_column).cast("long").alias("id"), (F.lit(None).cast("boolean") if rest is None else rest).alias("rest"))
     # Both joins of the texts see the same columns and rows, so Spark deals the texts out once.
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     found = docs.mapInArrow(summaries(window), "id long, n_words long, sum1 long, sum2 long, names array<long>").checkpoint()
@@ -158,7 +158,11 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Cut repeated passages from the documents; one of which nothing is left goes altogether."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = remove_repeated_passages(docs, other_columns=others).where("n_removed = 0 or n_removed < n_words")
-    return kept.select(F.col("id").alias("doc_id"), "text", "rest.*", F.length("text").cast("long").alias("n_chars")).select(docs.columns)
+    """Cut repeated passages from the documents; one of which nothing is left goes altogether.
+
+    All columns stay, whatever their names, with ``n_chars`` (if there) counted anew. Of rows that share a
+    ``doc_id`` one stays; those without one are rejected. Null and blank texts stay as empty ones.
+    """
+    docs = one_row_per_id(docs.where("doc_id is not null"))
+    kept = remove_repeated_passages(docs, rest=packed_columns(docs, "text")).where("n_removed = 0 or n_removed < n_words")
+    return kept.select(unpacked_columns(docs, "rest", text=F.col("text"), n_chars=F.length("text").cast("long")))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tavola.llm.components import components
-from tavola.llm.tables import read
+from tavola.llm.tables import one_row_per_id, read
 from tavola.llm.words import Words, find_words, mixed, text_slices, window_hashes, windows_inside
 from tavola.session import checkpoint_root
 
@@ -165,7 +165,8 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones, and all columns.
 
-    Documents whose ``doc_id`` is null are rejected, whatever their text: nothing could refer to them.
+    Of rows that share a ``doc_id`` one stays. Null and blank texts are similar to nothing. Documents whose ``doc_id`` is null are rejected, whatever their text: nothing could refer to them.
     """
+    docs = one_row_per_id(docs.where("doc_id is not null"))
     kept = similar_documents(docs).where("id = component_id").select(F.col("id").alias("doc_id"))
     return docs.join(kept, "doc_id", "left_semi")
