@@ -136,10 +136,11 @@ def identify_languages(texts: DataFrame, labelled: DataFrame, sample: int = SAMP
 
 
 def told(column: str, name: str, names: list[str], right: float) -> Column:
-    """Log likelihood of a stated language if ``name`` is the true one."""
+    """Log likelihood of a stated language if ``name`` is the true one. Regions and scripts, as in ``pt-BR``,
+    make no difference."""
     wrong = (1 - right) / max(len(names) - 1, 1)
-    stated = F.lower(F.substring(column, 1, 2))
-    return F.when(stated.isin(names), F.when(stated == name, F.lit(float(np.log(right)))).otherwise(float(np.log(wrong)))).otherwise(0.0)
+    stated, plain = F.lower(F.regexp_extract(column, "^[a-zA-Z]+", 0)), [n.lower().replace("_", "-").split("-")[0] for n in names]
+    return F.when(stated.isin(plain), F.when(stated == plain[names.index(name)], F.lit(float(np.log(right)))).otherwise(float(np.log(wrong)))).otherwise(0.0)
 
 
 def host_priors(scored: DataFrame, n: int) -> DataFrame:

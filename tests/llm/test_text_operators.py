@@ -234,6 +234,12 @@ def test_a_rare_language_is_known_too(spark):
     assert {r["id"] for r in found.collect()} == {4000, 4001, 4002}
 
 
+def test_stated_languages_count_in_codes_of_any_length(spark):
+    rows = spark.createDataFrame([("deu",), ("DEU-at",), ("fra",), ("xx",), ("",), (None,)], "declared string")
+    found = [r[0] for r in rows.select(languages.told("declared", "deu", ["deu", "fra", "other"], 0.9)).collect()]
+    assert found == pytest.approx([np.log(0.9), np.log(0.9), np.log(0.05), 0, 0, 0])
+
+
 def test_documents_without_an_id_are_rejected(spark):
     rows = [(k, f"{' '.join(words(k or 9, 30))} the cat sat on the mat", "en", "a") for k in (1, 2, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
