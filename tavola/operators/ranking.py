@@ -1,10 +1,8 @@
 """Ranking operators: top rows per group, most frequent keys, ranks on a subset of rows, and
 gap-free global row numbers.
 
-The single-winner forms avoid a window over the raw rows: they aggregate first (partial
-aggregation runs before the shuffle) and keep the winners with a semi join on the group key
-plus the winning value. A customer or product holding a large share of rows therefore never
-lands in one window task; adaptive execution splits a hot join key if one remains.
+Top rows come from a window whose partial form drops rows that can't place before the shuffle, so a
+customer or product holding a large share of rows never lands in one task as a whole.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tavola.functions import id_tokens, id_values
-from tavola.operators import apply_recipe, most_frequent, number_rows, resolve_id_list
+from tavola.operators import apply_recipe, join_labels, most_frequent, number_rows, resolve_id_list
 from tavola.operators.lists import sorted_label
 from tavola.operators.pairs import co_occurrence
 from tavola.plans.orders import delivered_lines
@@ -446,3 +446,21 @@ SELECT a.topping_name AS topping_a, b.topping_name AS topping_b, COUNT(*) AS lin
 FROM t a JOIN t b ON a.line = b.line AND a.topping_name < b.topping_name
 GROUP BY 1, 2
 """
+
+
+@query("customer_orders", "pizza_toppings")
+def customer_extra_toppings(customer_orders: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """All toppings a customer ever added as extras, by name in one list, to greet them with suggestions.
+    Customers without a known extra are absent."""
+    added = resolve_id_list(customer_orders.select("customer_id", "extras"), "extras", pizza_toppings,
+                            "topping_id", "topping_name", keep_unknown=False)
+    return join_labels(added, ["customer_id"], "name", name="toppings")
+
+
+CUSTOMER_EXTRA_TOPPINGS_SQL = """
+SELECT customer_id, string_agg(DISTINCT topping_name, ', ' ORDER BY topping_name) AS toppings
+FROM (SELECT customer_id, unnest(string_split(extras, ', ')) AS token FROM customer_orders
+      WHERE extras NOT IN ('', 'null')) e
+JOIN pizza_toppings t ON TRY_CAST(e.token AS BIGINT) = t.topping_id
+GROUP BY 1
+"""
