@@ -38,6 +38,14 @@ IN_LETTERS, IN_NUMBERS, IN_OTHERS, AFTER_BLANK, AFTER_WHITE, ONE_LEFT, TWO_LEFT,
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = [*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
+# Letters and numbers that came with Unicode 16.0, first and last of each range; Python may know only those before.
+NEW_LETTERS = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85),
+    (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+    (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C),
+    (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0)]
+NEW_NUMBERS = [(0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79),
+               (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA)]
 CONTRACTIONS_1, CONTRACTIONS_2 = "stmd", ("re", "ve", "ll")
 
 BYTE_HASHES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
@@ -48,6 +56,9 @@ def character_symbols() -> np.ndarray:
     """The symbol of every code point."""
     kinds = {"L": LETTER, "N": NUMBER}
     symbols = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
+    for symbol, added in ((LETTER, NEW_LETTERS), (NUMBER, NEW_NUMBERS)):
+        for first, last in added:
+            symbols[first : last + 1] = symbol
     symbols[WHITE_SPACE] = WHITE
     symbols[32] = BLANK
     return symbols

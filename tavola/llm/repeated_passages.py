@@ -9,7 +9,7 @@ whose name occurs in one document alone can't be repeated; the rest are counted
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -118,16 +118,16 @@ def intervals(starts: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW_WORDS,
-                             rest: Column | None = None) -> DataFrame:
+                             other_columns: Sequence[str | Column] = ()) -> DataFrame:
     """Cut from each text the passages that an earlier document holds too.
 
     Returns ``id``, ``text`` (what is left, with its own white space), ``n_words``, ``n_removed``
-    and ``rest`` (a column to carry along, else null) for every row with an id. Null counts as an
+    and ``rest`` (a struct of the given other columns, null without any) for every row with an id. Null counts as an
     empty text, and texts shorter than a window stay whole. Ids must be unique integers.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.where(F.col(id_column).isNotNull())
-    rest = docs.select(F.col(id_column).cast("long").alias("id"), (F.lit(None).cast("boolean") if rest is None else rest).alias("rest"))
+    rest = docs.select(F.col(id_column).cast("long").alias("id"), (F.struct(*other_columns) if other_columns else F.lit(None).cast("boolean")).alias("rest"))
     # Both joins of the texts see the same columns and rows, so Spark deals the texts out once.
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     found = docs.mapInArrow(summaries(window), "id long, n_words long, sum1 long, sum2 long, names array<long>").checkpoint()
@@ -164,5 +164,5 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     ``doc_id`` one stays; those without one are rejected. Null and blank texts stay as empty ones.
     """
     docs = one_row_per_id(docs.where("doc_id is not null"))
-    kept = remove_repeated_passages(docs, rest=packed_columns(docs, "text")).where("n_removed = 0 or n_removed < n_words")
-    return kept.select(unpacked_columns(docs, "rest", text=F.col("text"), n_chars=F.length("text").cast("long")))
+    kept = remove_repeated_passages(docs, other_columns=[packed_columns(docs, "text").alias("row")]).where("n_removed = 0 or n_removed < n_words")
+    return kept.select(unpacked_columns(docs, "rest.row", text=F.col("text"), n_chars=F.length("text").cast("long")))

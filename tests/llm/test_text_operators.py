@@ -113,6 +113,20 @@ def test_token_ids_are_those_of_the_public_library_and_decode_to_the_text(docs,
         assert bytes(row["data"]) == text.encode()
 
 
+@pytest.mark.parametrize("first,kind", [("a", byte_pairs.LETTER), ("1", byte_pairs.NUMBER)])
+def test_every_code_point_is_of_the_kind_the_public_library_gives_it(first, kind):
+    # In this vocabulary, made up for the test, a character joins "a" or "1" only within one piece of the split.
+    ranks = {bytes([b]): b for b in range(256)}
+    ranks |= {first.encode() + bytes([b]): 256 + k for k, b in enumerate(range(0xC2, 0xF5))}
+    public = tiktoken.Encoding("kinds", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    symbols = byte_pairs.character_symbols()
+    points = [c for c in range(128, 0x110000) if not 0xD800 <= c < 0xE000]
+    for k in range(0, len(points), 2000):
+        ids = np.array(public.encode_ordinary("".join(f"\n{first}{chr(c)}" for c in points[k : k + 2000])))
+        joined = ids[np.flatnonzero(ids == 10) + 1] >= 256
+        assert (joined == (symbols[points[k : k + 2000]] == kind)).all()
+
+
 def test_benchmark_items_are_found_with_edits_and_nowhere_else(spark):
     item = " ".join(words(9, 40))
     edited = item.replace("w1", "v1", 3).upper().replace(" ", "  \n", 5)
