@@ -72,20 +72,55 @@ def test_neighbours_on_the_curve_are_neighbours_in_space():
     assert all(np.abs(places[k] - places[k + 1]).sum() == 1 for k in range(511))
 
 
-def test_similar_documents_equal_a_comparison_of_all_pairs(docs, texts):
+def similar_by_all_pairs(texts):
+    """Set size, smallest row of the group and number of links of each text."""
     sets = []
     for text in texts:
         found = [w.translate({c: c + 32 for c in range(65, 91)}) for w in WORD.findall(text or "")]
         sets.append({tuple(found[k : k + 5]) for k in range(max(1, len(found) - 4))} if found else set())
-    group = list(range(len(sets)))
+    group, links = list(range(len(sets))), [0] * len(sets)
     for a in range(len(sets)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                links[a], links[b] = links[a] + 1, links[b] + 1
                 low, high = sorted((group[a], group[b]))
                 group = [low if x == high else x for x in group]
-    found = {r["id"] // 3: (r["n_shingles"], r["component_id"] // 3) for r in shingle_join.similar_documents(docs).collect()}
-    assert found == {k: (len(sets[k]), group[k]) for k in range(len(sets))}
-    assert shingle_join.one_of_each_group(docs).count() == len(set(group))
+    return {k: (len(sets[k]), group[k], links[k]) for k in range(len(sets))}
+
+
+def similar_by_join(docs, step=1):
+    return {r["id"] // step: (r["n_shingles"], r["component_id"] // step, r["n_links"]) for r in shingle_join.similar_documents(docs).collect()}
+
+
+def test_similar_documents_equal_a_comparison_of_all_pairs(docs, texts):
+    expected = similar_by_all_pairs(texts)
+    assert similar_by_join(docs, 3) == expected
+    assert shingle_join.one_of_each_group(docs).count() == len({group for _, group, _ in expected.values()})
+    assert shingle_join.similar_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tile", [2000, 7])
+def test_drifting_copies_equal_a_comparison_of_all_pairs_in_tiles_of_any_size(spark, monkeypatch, tile):
+    monkeypatch.setattr(shingle_join, "TILE_SETS", tile)
+    rng, texts = random.Random(5), []
+    for start in range(4):
+        text = words(start, 150)
+        for _ in range(25):                       # each differs a little from the one before it, and a few are equal
+            texts.append(" ".join(text))
+            if rng.random() < 0.8:
+                text = text[:]
+                text[rng.randrange(len(text))] = f"n{rng.random()}"
+    assert similar_by_join(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == similar_by_all_pairs(texts)
+
+
+def test_texts_that_share_only_a_page_header_are_not_compared_with_all_others(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(shingle_join, "in_tiles", lambda rows, plain=shingle_join.in_tiles: compared.append(rows) or plain(rows))
+    header = words(1, 60)
+    rows = [(k, " ".join(header + words(k + 10, 180, 10**6))) for k in range(3000)] + [(3000, " ".join(header + words(10, 180, 10**6)[:-1]))]
+    found = similar_by_join(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {k: r for k, r in found.items() if r[2]} == {0: (236, 0, 1), 3000: (235, 0, 1)}
+    assert compared[1].count() == 2
 
 
 def test_repeated_passages_equal_a_plain_search(docs, texts):
