@@ -264,6 +264,25 @@ GNU General Public License for more details."""
     assert all(found[path]["licence"] == "MIT" and found[path]["cosine"] > 0.9 for path, _ in many)
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    wanted = {
+        gnu.format("Affero ", 3): "AGPL-3.0", gnu.format("Lesser ", 3): "LGPL-3.0", gnu.format("", 3): "GPL-3.0", gnu.format("", 1): None,
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0", "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY 3.0": None,
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "// SPDX-License-Identifier: EPL-2.0": "EPL-2.0", "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "# SPDX-License-Identifier: Zlib": None, "Released under the ISC License": "ISC", "Licensed under the Apache License, Version 1.1": None,
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "This file is not released under the MIT License.": None, "# This file isn't\n# released under the\n# MIT License.": None,
+        "Not under the GPL v3 license. Released under the MIT License.": "MIT",
+    }
+    wanted |= {text: name for name, text, whole in licenses.known_texts() if whole}
+    files = spark.createDataFrame([(f"{k}/{'LICENSE' if len(text) > 900 else 'x'}", text) for k, text in enumerate(wanted)], "path string, text string")
+    found = {int(r["path"].split("/")[0]): r["licence"] for r in licenses.find_licences(files).collect()}
+    assert {text[:90]: found[k] for k, text in enumerate(wanted)} == {text[:90]: name for text, name in wanted.items()}
+    assert licenses.find_licences(files.limit(0)).count() == 0
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     learned, held_out = docs.where("doc_id % 2 = 0").withColumnRenamed("doc_id", "id"), docs.where("doc_id % 2 = 1")
