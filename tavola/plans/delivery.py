@@ -164,7 +164,7 @@ def customer_avg_distance(customer_orders: DataFrame, runner_orders: DataFrame)
     pairs = customer_orders.select("customer_id", "order_id").distinct()
     distances = runner_orders.select("order_id", text_before("distance", "k").alias("km"))
     return (pairs.join(distances, "order_id").groupBy("customer_id")
-            .agg(F.avg("km").cast("double").alias("avg_distance_km")))
+            .agg(F.avg(F.col("km").cast("double")).alias("avg_distance_km")))
 
 
 CUSTOMER_AVG_DISTANCE_SQL = """
