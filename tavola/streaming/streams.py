@@ -1,10 +1,10 @@
 """Running totals kept up to date from tables read as unbounded streams.
 
-The input folder is watched with a file stream source of a declared schema. Aggregation state lives
-in the query's checkpoint, so a restart neither loses nor double-counts rows, and there is no
-watermark: a late row still counts in its own group. Each micro-batch's changed groups are merged
-into a table keyed by the group; the micro-batch id is the batch number there, so a micro-batch
-replayed after a restart is recognised and skipped.
+The input folder is watched with a file stream source of a declared schema. The rows of each micro-batch
+are totalled by themselves and added to a table keyed by the group, so the stream keeps nothing in memory
+from one micro-batch to the next, however many groups there are, and a late row still counts in its own
+group. The micro-batch id is the batch number in the table: a micro-batch replayed after a restart is
+recognised and skipped, and none is lost or counted twice.
 
 Every ``run_*`` function takes the folder to write to; calling it again with that folder goes on
 where the last call ended.
@@ -12,13 +12,15 @@ where the last call ended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions import delivered
 from tavola.session import work_dir
 from tavola.sources import SCHEMAS, read_table
-from tavola.sources.outputs import KeyedTable, replace_rows
+from tavola.sources.outputs import KeyedTable
 
 FILES_PER_BATCH = 64
 
@@ -30,26 +32,29 @@ def stream_table(spark: SparkSession, root: str, name: str,
             .parquet(f"{root.rstrip('/')}/{name}.parquet*"))
 
 
-def keyed_sink(table: KeyedTable):
-    """A ``foreachBatch`` function replacing the rows of the changed keys in ``table``."""
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        done = table.last_batch()
-        if done is None or batch_id > done:
-            table.merge(batch_id, changed, replace_rows(table.keys))
-        else:
-            # Merged before a stop; the stream's state still has to take in the rows.
-            changed.write.format("noop").mode("overwrite").save()
-    return merge
+def add_up(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Sum all columns but ``keys`` of rows that hold totals; their types stay."""
+    def add(totals: DataFrame) -> DataFrame:
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in totals.schema if f.name not in keys]
+        return totals.groupBy(*keys).agg(*sums)
+    return add
 
 
-def run_running_totals(aggregated: DataFrame, keys: list[str], target: str,
-                       until_caught_up: bool = True):
-    """Start the streaming aggregation writing to ``target/table`` with its checkpoint in
-    ``target/checkpoint``. With ``until_caught_up`` it processes what is available and
+def run_running_totals(rows: DataFrame, total: Callable[[DataFrame], DataFrame], keys: list[str], target: str,
+                       until_caught_up: bool = True, add: Callable[[DataFrame], DataFrame] | None = None):
+    """Start a stream that adds the totals of its new ``rows`` to ``target/table``, with its checkpoint in
+    ``target/checkpoint``. ``total`` makes one row per key of any rows, ``add`` one row per key of several
+    such totals (by default, their sums). With ``until_caught_up`` it processes what is available and
     returns the final table; otherwise it returns the running query."""
-    table = KeyedTable(aggregated.sparkSession, f"{target}/table", keys, aggregated.schema)
-    writer = (aggregated.writeStream.outputMode("update").foreachBatch(keyed_sink(table))
-              .option("checkpointLocation", f"{target}/checkpoint"))
+    table = KeyedTable(rows.sparkSession, f"{target}/table", keys, total(rows).schema)
+    add = add or add_up(keys)
+
+    def merge(new: DataFrame, batch_id: int) -> None:
+        done = table.last_batch()
+        if done is None or batch_id > done:
+            table.merge(batch_id, total(new), lambda current, changes: add(current.unionByName(changes)))
+
+    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", f"{target}/checkpoint")
     if not until_caught_up:
         return writer.start()
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -65,7 +70,7 @@ def hourly_order_volume(lines: DataFrame) -> DataFrame:
 def run_hourly_order_volume(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Pizzas per order date and hour in the table at ``target``, brought up to date."""
     lines = stream_table(spark, source, "customer_orders")
-    return run_running_totals(hourly_order_volume(lines), ["order_date", "time_hour"], target)
+    return run_running_totals(lines, hourly_order_volume, ["order_date", "time_hour"], target)
 
 
 def stream_hourly_order_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +93,8 @@ def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def run_customer_spend(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Spend and items per customer in the table at ``target``, brought up to date."""
-    purchases = stream_table(spark, source, "purchases")
-    return run_running_totals(customer_spend(purchases, read_table(spark, source, "menu")),
+    menu = read_table(spark, source, "menu")
+    return run_running_totals(stream_table(spark, source, "purchases"), lambda new: customer_spend(new, menu),
                               ["customer_id"], target)
 
 
@@ -117,8 +122,8 @@ def runner_outcomes(runner_orders: DataFrame) -> DataFrame:
 
 def run_runner_outcomes(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Outcomes per courier in the table at ``target``, brought up to date."""
-    return run_running_totals(runner_outcomes(stream_table(spark, source, "runner_orders")),
-                              ["runner_id"], target)
+    return run_running_totals(stream_table(spark, source, "runner_orders"), runner_outcomes, ["runner_id"],
+                              target)
 
 
 def stream_runner_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -135,28 +140,37 @@ FROM runner_orders GROUP BY 1
 """
 
 
-def order_status(lines: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Lines and courier record of every order found in either table, as one aggregation: rows of
-    both may come in any order and any time apart."""
+def order_entries(lines: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Order lines and courier records as entries of one kind, which may come in any order and any time
+    apart."""
     outcome = (F.when(F.col("pickup_time").isNull(), "unrecorded")
                .when(F.col("pickup_time") == "null", "cancelled").otherwise("delivered"))
-    record = F.struct("runner_id", outcome.alias("status"))
-    placed = lines.select("order_id", "order_time", F.lit(1).alias("line"),
-                          F.lit(None).cast("struct<runner_id:bigint,status:string>").alias("record"))
-    taken = couriers.select("order_id", F.lit(None).cast("timestamp_ntz").alias("order_time"),
-                            F.lit(0).alias("line"), record.alias("record"))
-    orders = placed.union(taken).groupBy("order_id").agg(
-        F.min("order_time").alias("ordered_at"), F.sum("line").alias("pizzas"),
-        F.max("record").alias("record"))
+    placed = lines.select("order_id", F.col("order_time").alias("ordered_at"), F.lit(1).cast("long").alias("pizzas"),
+                          F.lit(None).cast("long").alias("runner_id"), F.lit("unassigned").alias("status"))
+    taken = couriers.select("order_id", F.lit(None).cast("timestamp_ntz").alias("ordered_at"),
+                            F.lit(0).cast("long").alias("pizzas"), "runner_id", outcome.alias("status"))
+    return placed.union(taken)
+
+
+def order_board(entries: DataFrame) -> DataFrame:
+    """One entry per order that says what all of its entries say."""
+    record = F.when(F.col("status") != "unassigned", F.struct("runner_id", "status"))
+    orders = entries.groupBy("order_id").agg(
+        F.min("ordered_at").alias("ordered_at"), F.sum("pizzas").alias("pizzas"), F.max(record).alias("record"))
     return orders.select("order_id", "ordered_at", "pizzas", "record.runner_id",
                          F.coalesce("record.status", F.lit("unassigned")).alias("status"))
 
 
+def order_status(lines: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Lines and courier record of every order found in either table."""
+    return order_board(order_entries(lines, couriers))
+
+
 def run_order_status(spark: SparkSession, source: str, target: str) -> DataFrame:
     """The status of every order in the table at ``target``, brought up to date."""
-    status = order_status(stream_table(spark, source, "customer_orders"),
-                          stream_table(spark, source, "runner_orders"))
-    return run_running_totals(status, ["order_id"], target)
+    entries = order_entries(stream_table(spark, source, "customer_orders"),
+                            stream_table(spark, source, "runner_orders"))
+    return run_running_totals(entries, order_board, ["order_id"], target, add=order_board)
 
 
 def stream_order_status(spark: SparkSession, root: str) -> DataFrame:

@@ -228,3 +228,14 @@ def test_reports_read_their_growing_tables_from_files_once(spark, data_dir):
     source = os.path.join(data_dir, "sf0.001")
     assert "InMemoryTableScan" in reading_once("purchases")(plan)(spark, source, "")
     assert "InMemoryTableScan" not in plan(spark, source, "")
+
+
+def test_streams_keep_no_groups_in_memory_between_batches(spark, tmp_path):
+    source = str(tmp_path / "in")
+    at = dt.datetime(2021, 1, 1, 9, 59)
+    write_part(source, "customer_orders", 0, [(1, 7, 1, None, None, at)], LINE_SCHEMA)
+    write_part(source, "runner_orders", 0, FIRST, RUNNER_SCHEMA)
+    status = run_order_status(spark, source, str(tmp_path / "status"))
+    assert {r.order_id: (r.pizzas, r.status) for r in status.collect()} == {
+        1: (1, "delivered"), 2: (0, "delivered"), 3: (0, "cancelled")}
+    assert not list((tmp_path / "status" / "checkpoint").glob("state/*"))
