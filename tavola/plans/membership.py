@@ -1,15 +1,15 @@
 """What membership does: its effect on spend, how soon members come back, and weekly habits.
 
-Purchases are reduced to one row per customer and date or week before anything else, so a customer
-with a large share of all rows weighs no more than one with a visit on every day.
+Purchases are reduced to one row per customer and date or week before anything else.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tavola.functions import monday_week
+from tavola.operators.spread import spread_by
 from tavola.plans.loyalty import counted_purchases
 from tavola.session import checkpointed
 from tavola.sources import query
@@ -18,21 +18,20 @@ COMPARED_WEEKS = 4
 
 
 def weekly_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Visit days and spend of every customer per week, with the first and last date of the week."""
-    daily = counted_purchases(purchases, menu).groupBy("customer_id", "order_date").agg(
+    """Visit days and spend of every customer per week."""
+    daily = counted_purchases(spread_by(purchases, "customer_id"), menu).groupBy("customer_id", "order_date").agg(
         F.sum("price").alias("spend"))
     return daily.groupBy("customer_id", monday_week(F.col("order_date")).alias("week")).agg(
-        F.count(F.lit(1)).alias("days"), F.sum("spend").alias("spend"),
-        F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"))
+        F.count(F.lit(1)).alias("days"), F.sum("spend").alias("spend"))
 
 
-def spend_around_weeks(weekly: DataFrame, weeks: int = COMPARED_WEEKS) -> DataFrame:
-    """For every customer and every week that could be a start: visit days and spend in the ``weeks``
-    before it, and spend in the ``weeks`` from it on. Weeks without either are absent."""
+def spend_around_weeks(weekly: DataFrame, wanted: Column, weeks: int = COMPARED_WEEKS) -> DataFrame:
+    """For every customer and every ``wanted`` week that could be a start (``start``): visit days and spend in
+    the ``weeks`` before it, and spend in the ``weeks`` from it on. Weeks without either are absent."""
     ahead = F.explode(F.sequence(F.lit(1 - weeks), F.lit(weeks))).alias("ahead")
-    spread = weekly.select("*", ahead).withColumn("join_week", F.expr("date_add(week, 7 * ahead)"))
+    spread = weekly.select("*", ahead).withColumn("start", F.expr("date_add(week, 7 * ahead)")).filter(wanted)
     before = F.col("ahead") > 0
-    return spread.groupBy("customer_id", "join_week").agg(
+    return spread.groupBy("customer_id", "joined", "start").agg(
         F.sum(F.when(before, F.col("days")).otherwise(0)).alias("visits"),
         F.sum(F.when(before, F.col("spend")).otherwise(0)).alias("before"),
         F.sum(F.when(before, 0).otherwise(F.col("spend"))).alias("after"))
@@ -47,23 +46,36 @@ def membership_effect(purchases: DataFrame, menu: DataFrame, members: DataFrame)
     groups were; ``effect`` is the members' change less that of the others. Only weeks with four full
     weeks of data on both sides count, and members without a counterpart are left out of the means.
     """
-    weekly = checkpointed(weekly_spend(purchases, menu))
-    first, last = weekly.agg(F.min("first_date"), F.max("last_date")).first()
-    joined = members.groupBy("customer_id").agg(monday_week(F.min("join_date")).alias("join_week"))
-    people = weekly.select("customer_id").distinct().join(joined, "customer_id", "left")
-    around = spend_around_weeks(weekly)
-    whole = (F.date_sub("join_week", 7 * COMPARED_WEEKS) >= F.lit(first).cast("date")) & (
-        F.date_add("join_week", 7 * COMPARED_WEEKS - 1) <= F.lit(last).cast("date"))
-
-    sums = [F.count(F.lit(1)).alias("people"), F.sum("before").cast("double").alias("before"),
-            F.sum("after").cast("double").alias("after")]
-    mine = (people.filter(whole).join(around, ["customer_id", "join_week"], "left")
-            .fillna(0, ["visits", "before", "after"]).groupBy("join_week", "visits").agg(*sums))
-    others = (around.filter(whole).join(joined, "customer_id", "left_anti")
-              .groupBy("join_week", "visits").agg(*sums)).withColumnsRenamed(
-        {"people": "others", "before": "others_before", "after": "others_after"})
-    # Most who didn't visit before a week have no row for it; they are all others less those who did.
-    never_joined = people.filter("join_week IS NULL").count()
+    first, last = counted_purchases(purchases, menu).agg(F.min("order_date"), F.max("order_date")).first()
+    joined = members.groupBy("customer_id").agg(
+        monday_week(F.min("join_date")).alias("join_week"), F.count(F.lit(1)).alias("joined"))
+    weekly = weekly_spend(purchases, menu).join(joined, "customer_id", "left").withColumn(
+        "joined", F.col("joined").isNotNull())
+    whole = (F.date_sub("start", 7 * COMPARED_WEEKS) >= F.lit(first).cast("date")) & (
+        F.date_add("start", 7 * COMPARED_WEEKS - 1) <= F.lit(last).cast("date"))
+    around = spend_around_weeks(weekly, whole & (~F.col("joined") | (F.col("start") == F.col("join_week"))))
+    # Those who bought nothing around a week have no row for it, so all people are counted as well.
+    everyone = weekly.select("customer_id", "join_week").distinct().groupBy("join_week").agg(
+        F.count(F.lit(1)).alias("people"))
+    none = F.lit(None)
+    sums = checkpointed(around.groupBy("joined", "start", "visits").agg(
+        F.count(F.lit(1)).alias("people"), F.sum("before").cast("double").alias("before"),
+        F.sum("after").cast("double").alias("after")).unionByName(everyone.select(
+            none.cast("boolean").alias("joined"), F.col("join_week").alias("start"), none.cast("long").alias("visits"),
+            "people", F.lit(0.0).alias("before"), F.lit(0.0).alias("after"))))
+
+    everyone = sums.filter("joined IS NULL")
+    never_joined = everyone.filter("start IS NULL").agg(F.sum("people")).first()[0] or 0
+    seen = sums.filter("joined").drop("joined")
+    unseen = everyone.filter(whole).select("start", "people").join(
+        seen.groupBy("start").agg(F.sum("people").alias("seen")), "start", "left").select(
+        "start", F.lit(0).cast("long").alias("visits"), (F.col("people") - F.coalesce("seen", F.lit(0))).alias("people"),
+        F.lit(0.0).alias("before"), F.lit(0.0).alias("after"))
+    mine = seen.unionByName(unseen).groupBy(F.col("start").alias("join_week"), "visits").agg(
+        *[F.sum(c).alias(c) for c in ("people", "before", "after")]).filter("people > 0")
+    others = sums.filter("NOT joined").select(
+        F.col("start").alias("join_week"), "visits", F.col("people").alias("others"),
+        F.col("before").alias("others_before"), F.col("after").alias("others_after"))
     visitors = others.groupBy("join_week").agg(
         F.sum(F.when(F.col("visits") > 0, F.col("others"))).alias("visitors"))
     groups = (mine.join(others, ["join_week", "visits"], "left").join(visitors, "join_week", "left")
