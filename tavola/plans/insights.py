@@ -18,6 +18,7 @@ from tavola.functions import monday_week, month_start
 from tavola.operators import most_frequent
 from tavola.operators.points import points_expression
 from tavola.operators.pairs import co_occurrence
+from tavola.operators.spread import spread_by
 from tavola.plans.loyalty import (
     BONUS_PRODUCT, MONEY_TOTAL, POINTS_PER_UNIT, PROMO_DAYS, counted_purchases,
 )
@@ -136,7 +137,8 @@ GROUP BY 1
 @query("purchases", "members")
 def weekly_active_customers(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Active customers, active members and items per Monday-based week."""
-    rows = purchases.join(members.select("customer_id", "join_date"), "customer_id", "left")
+    rows = spread_by(purchases, "customer_id").join(
+        members.select("customer_id", "join_date"), "customer_id", "left")
     as_member = F.coalesce(F.col("join_date") <= F.col("order_date"), F.lit(False))
     per_customer = rows.groupBy(monday_week(F.col("order_date")).alias("week_start"),
                                 "customer_id").agg(
