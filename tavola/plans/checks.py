@@ -11,7 +11,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.session import work_dir
+from tavola.session import session_for, work_dir
 from tavola.sources import SCHEMAS, read_table
 from tavola.sources.outputs import ReportRun
 from tavola.sources.tables import table_path
@@ -58,6 +58,8 @@ def run_source_check(spark: SparkSession, source: str, target: str) -> DataFrame
     with the column at fault) as one committed run under ``target``; return the report."""
     for name in CHECKED:
         check_columns(spark, source, name)
+    caller = spark
+    spark = session_for(caller, sum(read_table(caller, source, name).count() for name in CHECKED))
     tables = {name: read_table(spark, source, name) for name in CHECKED}
     run = ReportRun(spark, target)
     run.write(functools.reduce(DataFrame.unionByName, [value_counts(t, n) for n, t in tables.items()]),
@@ -93,7 +95,7 @@ def run_source_check(spark: SparkSession, source: str, target: str) -> DataFrame
     count["unmatched"] = F.when(F.col("refers_to").isNotNull(), count["unmatched"])
     run.write(report.select(*keys, *[c.cast("long").alias(n) for n, c in count.items()]), "report")
     run.commit()
-    return run.read("report")
+    return caller.read.parquet(f"{run.folder}/report")
 
 
 def source_check_job(spark: SparkSession, root: str) -> DataFrame:
