@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions import delivered, id_tokens, round_ratio
+from tavola.operators.spread import spread_by
 from tavola.plans import delivery, ingredients, loyalty, orders
 from tavola.plans.cleaning import clean_courier_rows
 from tavola.plans.ingredients import topping_units
@@ -80,10 +81,14 @@ def reading_once(*tables: str) -> Callable:
     return wrap
 
 
-def write_answers(spark: SparkSession, source: str, run: ReportRun, answers) -> dict[str, str]:
-    """Run each query over ``source`` and write it as the run's table ``<query name>``."""
+def write_answers(spark: SparkSession, source: str, run: ReportRun, answers,
+                  tables: dict[str, DataFrame] | None = None) -> dict[str, str]:
+    """Run each query over ``source`` and write it as the run's table ``<query name>``. Tables given in
+    ``tables`` are taken from there."""
     def write(q):
-        return q.__name__, run.write(q(spark, source), q.__name__)
+        found = {name: (tables or {}).get(name) for name in q.tables}
+        rows = [read_table(spark, source, name) if df is None else df for name, df in found.items()]
+        return q.__name__, run.write(q.transform(*rows), q.__name__)
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_ANSWERS) as pool:
         return dict(pool.map(write, answers))
@@ -99,16 +104,23 @@ def _finish(run: ReportRun, summary: DataFrame, name: str) -> DataFrame:
     return run.read(name)
 
 
-@reading_once("purchases", "members")
+@reading_once("members")
 def run_loyalty_report(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the eleven loyalty answers and a per-customer summary; return the summary.
 
     One row per customer found in purchases or members: total spend, visit days and points
     (0 when none), join date, spend before joining and first-week promotion points (0 for
     members without such purchases, NULL for non-members).
+
+    Executors keep a large table of purchases dealt out by customer, as most answers need it.
     """
     run = ReportRun(spark, target)
-    paths = write_answers(spark, source, run, LOYALTY_ANSWERS)
+    purchases = spread_by(read_table(spark, source, "purchases"), "customer_id").persist()
+    try:
+        purchases.count()
+        paths = write_answers(spark, source, run, LOYALTY_ANSWERS, {"purchases": purchases})
+    finally:
+        purchases.unpersist()
     members = read_table(spark, source, "members").select("customer_id", "join_date")
     visits = _read(spark, paths, "customer_visit_days")
     customers = visits.select("customer_id").join(members, "customer_id", "full")
