@@ -55,18 +55,17 @@ def rank_where(df: DataFrame, condition: Column, keys: Sequence[str], order: str
                name: str = "ranking") -> DataFrame:
     """Dense rank of ``order`` within ``keys`` among rows meeting ``condition``; NULL elsewhere.
 
-    The rank is computed over the distinct ``(keys, order)`` values of qualifying rows, which
-    are few per key, then joined back, so every input row is kept exactly once.
+    Rows without a value in ``keys`` or ``order`` get no rank. Every row travels once, to the task of its
+    key, and not at all where ``df`` is dealt out by key already.
     """
     keys = list(keys)
     flag = "__qualifies"
     tagged = df.withColumn(flag, F.coalesce(condition, F.lit(False)))
-    values = tagged.filter(F.col(flag)).select(*keys, order).distinct()
-    ranks = values.withColumn(
-        name, F.dense_rank().over(Window.partitionBy(*keys).orderBy(order)).cast("long"))
-    joined = tagged.join(ranks, keys + [order], "left")
-    return (joined.withColumn(name, F.when(F.col(flag), F.col(name)).cast("long"))
-                  .drop(flag))
+    place = F.dense_rank().over(Window.partitionBy(*keys, flag).orderBy(order)).cast("long")
+    ranked = F.col(flag)
+    for column in [*keys, order]:
+        ranked = ranked & F.col(column).isNotNull()
+    return tagged.withColumn(name, F.when(ranked, place)).drop(flag)
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "rn",

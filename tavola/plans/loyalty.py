@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tavola.operators import (
     around_milestone, most_frequent, rank_where, score_points, top_per_group,
 )
+from tavola.operators.spread import spread_by
 from tavola.sources import query
 
 # Points programme: points per currency unit, the product name earning double points,
@@ -232,7 +233,7 @@ def member_purchase_ranking(purchases: DataFrame, menu: DataFrame,
     ``member`` is 'Y' from the join date on and 'N' otherwise (always for non-members);
     ``ranking`` is the dense rank of the date among the customer's 'Y' rows, NULL on 'N'.
     """
-    rows = counted_purchases(purchases, menu).join(
+    rows = counted_purchases(spread_by(purchases, "customer_id"), menu).join(
         members.select("customer_id", "join_date"), "customer_id", "left")
     is_member = F.coalesce(F.col("join_date") <= F.col("order_date"), F.lit(False))
     flagged = rows.withColumn("member", F.when(is_member, "Y").otherwise("N"))
