@@ -119,16 +119,17 @@ def known_terms() -> tuple[list[tuple[int, str, float]], dict[str, float], list[
 
 
 def matched_notices(pieces: DataFrame) -> DataFrame:
-    """The best licence for each distinct ``piece``, with its cosine; pieces like none are left out.
+    """The best licence for each distinct ``piece``, by its ``key``, with its cosine; pieces like none are left out.
 
-    A word that no known text has weighs as much as one that a single known text has.
+    A word that no known text has weighs as much as one that a single known text has. Pieces are dealt out by key
+    once, and all that is made of them stays there: their words take much more room than they do.
     """
     spark = pieces.sparkSession
     rows, rarity, notices = known_terms()
     known = F.broadcast(spark.createDataFrame(rows, "notice int, term string, v double"))
     notices = F.broadcast(spark.createDataFrame(notices, "notice int, licence string, needed array<string>, barred array<string>"))
     rare = F.broadcast(spark.createDataFrame(list(rarity.items()), "term string, rarity double"))
-    pieces = pieces.withColumn("key", F.sha2("piece", 256))
+    pieces = pieces.select("key", "piece").dropDuplicates(["key"])
     words = F.regexp_extract_all(F.lower("piece"), F.lit("[a-z0-9]+"), 0)
     terms = pieces.select("key", F.explode(words).alias("term")).groupBy("key", "term").agg(F.count("*").alias("n"))
     weight = (1 + F.log("n")) * F.coalesce("rarity", F.lit(max(rarity.values())))
@@ -139,8 +140,7 @@ def matched_notices(pieces: DataFrame) -> DataFrame:
     likely = cosines.where(F.col("cosine") >= LEAST_COSINE).join(notices, "notice").join(pieces, "key")
     plain = F.transform(words, lambda word: F.regexp_replace(word, "^v(?=[0-9])", ""))
     right = likely.where((F.size(F.array_except("needed", plain)) == 0) & ~F.arrays_overlap("barred", plain))
-    best = right.groupBy("key").agg(F.max(F.struct("cosine", "licence")).alias("best"))
-    return pieces.join(best, "key").select("piece", "best.cosine", "best.licence")
+    return right.groupBy("key").agg(F.max(F.struct("cosine", "licence")).alias("best")).select("key", "best.cosine", "best.licence")
 
 
 def possible_notices(path: Column, text: Column) -> Column:
@@ -172,9 +172,8 @@ def find_licences(files: DataFrame, path_column: str = "path", text_column: str
     """
     files = files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text"))
     stated = files.where(F.col("text").rlike(NOTICE_WORDS)).select("path", F.explode(possible_notices(F.col("path"), F.col("text"))).alias("piece"))
-    stated = checkpointed(stated)  # used several times below, while the texts are read once
-    matched = matched_notices(stated.select("piece").distinct())
-    own = stated.join(matched, "piece").groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("own"))
+    stated = checkpointed(stated.withColumn("key", F.unhex(F.sha2("piece", 256))))  # used several times below, while the texts are read once
+    own = stated.select("path", "key").join(matched_notices(stated), "key").groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("own"))
 
     name = F.regexp_extract("path", "(?s)([^/]*)$", 1)
     above = own.where(name.rlike(LICENCE_FILE)).groupBy(directory(F.col("path")).alias("above")).agg(F.max(F.struct("own.cosine", "own.licence", F.col("path").alias("source"))).alias("found"))

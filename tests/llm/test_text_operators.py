@@ -264,6 +264,15 @@ GNU General Public License for more details."""
     assert all(found[path]["licence"] == "MIT" and found[path]["cosine"] > 0.9 for path, _ in many)
 
 
+def test_words_of_notices_stay_where_the_notices_are(spark):
+    texts = ["Released under the MIT License.", "a license to park", "Licence: ...", "Released under the MIT License."]
+    pieces = spark.createDataFrame([(text.encode(), text) for text in texts], "key binary, piece string")
+    best = licenses.matched_notices(pieces)
+    assert {bytes(r["key"]).decode(): r["licence"] for r in best.collect()} == {texts[0]: "MIT"}
+    moved = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", best._jdf.queryExecution().executedPlan().toString())
+    assert moved and all(re.fullmatch(r"key#\d+", columns) for columns in moved)
+
+
 def test_related_licences_are_told_apart(spark):
     gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
     wanted = {
