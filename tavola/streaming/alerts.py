@@ -58,8 +58,10 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def append(entries: DataFrame, path: str, batch: int, day: str) -> None:
+    """Add entries to ``path``, one file for each day: a file from every task for every day would soon take
+    longer to write than all else. (A stream ignores the hint to rebalance.)"""
     dated = entries.withColumns({"batch": F.lit(batch).cast("long"), "day": F.to_date(day)})
-    dated.hint("rebalance", F.col("day")).write.mode("append").partitionBy("batch", "day").parquet(path)
+    dated.repartition("day").write.mode("append").partitionBy("batch", "day").parquet(path)
 
 
 def latest_alerts(log: DataFrame) -> DataFrame:

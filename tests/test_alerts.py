@@ -94,3 +94,11 @@ def test_no_rows_give_no_alerts(spark, tmp_path):
     source = str(tmp_path / "in")
     arrive(source, [(0, ([], []))])
     assert late(alerts.run_late_order_alerts(spark, source, str(tmp_path / "out"))) == {}
+
+
+def test_every_day_of_alerts_is_one_file(spark, tmp_path):
+    source, target = str(tmp_path / "in"), tmp_path / "out"
+    lines = [(k, 1, 1, None, None, at(10) + dt.timedelta(days=k % 3)) for k in range(60)]
+    arrive(source, [(0, (lines, []))])
+    assert set(late(alerts.run_late_order_alerts(spark, source, str(target)))) == {k for k in range(60) if k % 3 < 2}
+    assert [len(list(day.glob("*.parquet"))) for day in (target / "alerts" / "batch=0").glob("day=*")] == [1, 1]
