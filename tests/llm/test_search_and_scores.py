@@ -157,6 +157,32 @@ def test_chances_after_a_word_add_up_to_one():
         assert chance[pairs.context == c].sum() + (1 - unseen) * share == pytest.approx(1)
 
 
+def test_word_order_is_learned_after_rare_words_too(spark):
+    # Each of 2,000 words is too rare to be a common one, and is always followed by the same word.
+    text = [" ".join(f"w{(53 * k + i) % 2000}" for i in range(40)) for k in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(text)), "doc_id long, text string")
+    found = restaurant_model.text_likelihoods(docs, F.col("doc_id") % 10 > 0).where("held_out").agg(
+        F.sum("score") / F.sum("n_tokens"), F.sum("base_score") / F.sum("n_tokens")).first()
+    # The first of 41 tokens is one of 1,000; the others are one of two at most, as any word may also be the last.
+    assert found[1] < -3 and found[0] > (-math.log10(2000) - 39 * 0.1 - 2) / 41
+
+
+def test_chances_after_a_rare_word_add_up_to_one():
+    rng, words, contexts = np.random.default_rng(3), 30, 3
+    after_common, after_rare = rng.poisson(0.8, words * contexts) ** 3, rng.poisson(1, words) ** 2
+    pairs = restaurant_model.Pairs(
+        np.arange(1, words + 1).astype(np.uint64), np.append(np.repeat(np.arange(words), contexts), np.arange(words)),
+        np.append(np.tile(np.arange(contexts), words), np.full(words, restaurant_model.RARE)), np.append(after_common, after_rare))
+    fixed = restaurant_model.once_and_twice(pairs, contexts)
+    before = restaurant_model.Totals(fixed[:contexts], fixed[:contexts] / 2, (50.0, 20.0), int(fixed[contexts + 1]), (0.7, 0.5), 4.0)
+    sums = restaurant_model.seat_sums(pairs, before)
+    after = before._replace(tables=sums[:-2], parent=(sums[-2], sums[-1]))
+    chance = restaurant_model.likelihoods(pairs, before, after)[-words:] / (after_rare.sum() + 4)
+    # One unknown word stands for all; words without an occurrence count as such.
+    unknown = 4 / (after_rare.sum() + 4) * (1 + 0.5 * after.parent[1]) / (after.distinct + 1) / (after.parent[0] + 1)
+    assert chance.sum() + (1 - words + after.distinct) * unknown == pytest.approx(1)
+
+
 def test_tables_are_drawn_from_the_exact_distribution():
     rng, new, d = np.random.default_rng(1), 0.8, 0.6
     drawn = restaurant_model.drawn_tables(np.full(60000, 3), np.full(60000, new), d, rng)
